@@ -20,7 +20,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -148,7 +148,8 @@ class ForestModel:
         size of the model, which Spark ships to every task anyway).
         """
         vec = self.vectorize(df.where(complete_rows(self.encoding)), keep)
-        scored = self.forest.copy().setLeafCol("_leaves").transform(vec).select(*keep, "_leaves")
+        scorer = self.forest.copy().setLeafCol("_leaves").setPredictionCol("").setProbabilityCol("").setRawPredictionCol("")
+        scored = scorer.transform(vec).select(*keep, vector_to_array("_leaves").alias("_leaves"))
         exploded = scored.select(*keep, F.posexplode("_leaves").alias("tree", "_leafd"))
         exploded = exploded.withColumn("leaf", F.col("_leafd").cast("int")).drop("_leafd")
         table = self.leaf_votes(spark)
