@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitwise.operators.ordering import quantile_buckets, running_totals
+from pitwise.operators.ordering import count_at_or_below, quantile_buckets, running_totals
 
 _ONE_GROUP = "_all"
 
@@ -121,9 +121,8 @@ def counts_at_cutoffs(
     df, g = _groups(df, group_cols)
     cuts = sorted(float(c) for c in cutoffs)
     cut_arr = F.array(*[F.lit(c) for c in cuts])
-    rows = df.where(F.col(score).isNotNull() & F.col(label).isin(0, 1))
-    s = F.col(score)
-    reached = rows.select(*g, F.col(label).alias("_y"), F.size(F.filter(cut_arr, lambda c: c <= s)).alias("_j"))
+    rows = df.where(F.col(score).isNotNull() & F.col(label).isin(0, 1)).select(*g, label, score, cut_arr.alias("_cuts"))
+    reached = count_at_or_below(rows, "_cuts", score, "_j", len(cuts)).select(*g, F.col(label).alias("_y"), "_j")
     per_j = reached.groupBy(*g, "_j").agg(*_label_counts(F.col("_y")))
     totals = per_j.groupBy(*g).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
     ok = _check_two_classes(totals, fail_on_one_class)
@@ -176,8 +175,8 @@ def exact_auc(df: DataFrame, score: str, label: str, group_cols: Sequence[str] =
     return out.drop(_ONE_GROUP) if not group_cols else out
 
 
-def binned_auc(df: DataFrame, score: str, label: str, group_cols: Sequence[str] = (), num_bins: int = 2000,
-               accuracy: int = 100_000, fail_on_one_class: bool = False) -> DataFrame:
+def binned_auc(df: DataFrame, score: str, label: str, group_cols: Sequence[str] = (), num_bins: int = 1000,
+               accuracy: int = 10_000, fail_on_one_class: bool = False) -> DataFrame:
     """Approximate AUC from score quantile bins, for very large score logs.
 
     Pairs in different bins are ordered exactly; pairs inside one bin count
@@ -216,9 +215,8 @@ def quantile_cutoff_counts(df: DataFrame, score: str, label: str, group_cols: Se
     rows = df.where(F.col(score).isNotNull() & F.col(label).isin(0, 1))
     probs = [k / num_quantiles for k in range(1, num_quantiles + 1)]
     sketch = rows.groupBy(*g).agg(F.percentile_approx(score, probs, accuracy).alias("_cuts"))
-    joined = rows.join(sketch, on=g, how="inner")
-    s = F.col(score)
-    reached = joined.select(*g, F.col(label).alias("_y"), F.size(F.filter("_cuts", lambda c: c <= s)).alias("_j"))
+    joined = rows.select(*g, label, score).join(sketch, on=g, how="inner")
+    reached = count_at_or_below(joined, "_cuts", score, "_j", num_quantiles).select(*g, F.col(label).alias("_y"), "_j")
     per_j = reached.groupBy(*g, "_j").agg(*_label_counts(F.col("_y")))
     totals = per_j.groupBy(*g).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
     ok = totals.where((F.col("P") > 0) & (F.col("N") > 0)).join(sketch, on=g)

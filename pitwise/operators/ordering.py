@@ -96,5 +96,30 @@ def quantile_buckets(
     probs = [i / num_buckets for i in range(1, num_buckets)]
     bounds = df.groupBy(*group_cols).agg(F.percentile_approx(value, probs, accuracy).alias("_bounds"))
     joined = df.join(bounds, on=group_cols, how="inner")
+    return count_at_or_below(joined, "_bounds", value, "_qb", len(probs)).drop("_bounds")
+
+
+def count_at_or_below(df: DataFrame, bounds: str, value: str, out: str, max_len: int) -> DataFrame:
+    """Add ``out``: how many entries of the ascending array ``bounds`` are <= ``value``.
+
+    A binary search: an ``aggregate`` over the ``log2(max_len)`` halving steps,
+    so each row costs a dozen comparisons where a higher-order ``filter``
+    would scan the whole array.  A null value gives 0.
+    """
+    step = 1
+    while step * 2 <= max(max_len, 1):
+        step *= 2
+    steps = []
+    while step >= 1:
+        steps.append(step)
+        step //= 2
+    b = F.col(bounds)
     v = F.col(value)
-    return joined.withColumn("_qb", F.size(F.filter("_bounds", lambda b: b <= v))).drop("_bounds")
+    n = F.size(b)
+
+    def advance(acc: Column, st: Column) -> Column:
+        probe = acc + st
+        return F.when((probe <= n) & (F.element_at(b, probe) <= v), probe).otherwise(acc)
+
+    found = F.aggregate(F.array(*[F.lit(x) for x in steps]), F.lit(0), advance)
+    return df.withColumn(out, found)
