@@ -28,6 +28,19 @@ from pyspark.sql import functions as F
 from pitwise.operators.encoding import Encoding, complete_rows, design_array, index_columns, indicator_columns
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Repartition to at least the cluster's default parallelism.
+
+    Iterative learners make many passes over their input; a small stored
+    table read back as one file would otherwise run every pass as one task.
+    Inputs that already have enough partitions are left alone.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 @dataclass
 class LogisticModel:
     """A fitted logistic model with the encoding it was fitted on."""
@@ -84,7 +97,7 @@ def fit_logistic(train: DataFrame, encoding: Encoding, label: str, max_iter: int
     approach their limits.
     """
     rows = train.where(complete_rows(encoding) & F.col(label).isNotNull())
-    data = rows.select(F.col(label).cast("double").alias("_label"), array_to_vector(design_array(encoding)).alias("_features"))
+    data = spread(rows).select(F.col(label).cast("double").alias("_label"), array_to_vector(design_array(encoding)).alias("_features"))
     glr = GeneralizedLinearRegression(
         family="binomial",
         link="logit",
@@ -147,7 +160,7 @@ class ForestModel:
         leaf-vote table is broadcast when its checked size allows (it is the
         size of the model, which Spark ships to every task anyway).
         """
-        vec = self.vectorize(df.where(complete_rows(self.encoding)), keep)
+        vec = self.vectorize(spread(df.where(complete_rows(self.encoding))), keep)
         scorer = self.forest.copy().setLeafCol("_leaves").setPredictionCol("").setProbabilityCol("").setRawPredictionCol("")
         scored = scorer.transform(vec).select(*keep, vector_to_array("_leaves").alias("_leaves"))
         exploded = scored.select(*keep, F.posexplode("_leaves").alias("tree", "_leafd"))
@@ -191,7 +204,7 @@ def fit_forest(
     mtry = candidates or max(1, math.isqrt(p))
     max_levels = max([len(v) for v in encoding.levels.values()] + [2])
     model = ForestModel(encoding, None, path)
-    data = model.vectorize(train.withColumn("_label", F.col(label).cast("double")), ["_label"])
+    data = model.vectorize(spread(train).withColumn("_label", F.col(label).cast("double")), ["_label"])
     rf = RandomForestClassifier(
         featuresCol="_features",
         labelCol="_label",
@@ -206,7 +219,7 @@ def fit_forest(
         subsamplingRate=1.0,
         seed=seed,
         cacheNodeIds=True,
-        maxMemoryInMB=1024,
+        maxMemoryInMB=2048,
     )
     data = data.persist()
     try:

@@ -30,12 +30,11 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf:
 def work_root(spark: SparkSession) -> str:
     """The shared folder where jobs write their tables, models and stream state.
 
-    It is the cluster's ``spark.checkpoint.dir``; a job never falls back to a
-    machine-local folder, so the setting must be present.
+    It is the cluster's ``spark.checkpoint.dir`` (or the checkpoint folder set
+    on the running context); a job never falls back to a machine-local folder,
+    so one of them must be present.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     if not spark.sparkContext.getCheckpointDir():
