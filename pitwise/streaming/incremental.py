@@ -25,13 +25,27 @@ from pitwise.session import path_exists
 from pitwise.streaming.call_streams import FEATURE_PAYLOAD, feature_changes
 from pitwise.streaming.keyed_table import KeyedTable
 
+# Batch bounds are kept as Unix microseconds, so no time zone is involved.
 COMMIT_SCHEMA = T.StructType(
     [
         T.StructField("batch_id", T.LongType()),
-        T.StructField("low", T.TimestampType()),
-        T.StructField("high", T.TimestampType()),
+        T.StructField("low_us", T.LongType()),
+        T.StructField("high_us", T.LongType()),
     ]
 )
+_EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+
+
+def _to_us(t: dt.datetime | None) -> int | None:
+    if t is None:
+        return None
+    if t.tzinfo is None:
+        t = t.replace(tzinfo=dt.timezone.utc)
+    return (t - _EPOCH) // dt.timedelta(microseconds=1)
+
+
+def _from_us(us: int | None) -> dt.datetime | None:
+    return None if us is None else _EPOCH + dt.timedelta(microseconds=us)
 
 
 class IncrementalFeatureTable:
@@ -48,7 +62,7 @@ class IncrementalFeatureTable:
         if not path_exists(self.spark, folder):
             return []
         rows = self.spark.read.schema(COMMIT_SCHEMA).json(folder).collect()
-        return sorted((r.batch_id, r.low, r.high) for r in rows)
+        return sorted((r.batch_id, _from_us(r.low_us), _from_us(r.high_us)) for r in rows)
 
     def last_committed(self) -> dt.datetime | None:
         """The ``ingested_at`` up to which every record has been merged."""
@@ -59,14 +73,15 @@ class IncrementalFeatureTable:
         """Merge records with ``low < ingested_at <= high``; False if already committed."""
         if any(b == batch_id for b, _, _ in self.commits()):
             return False
-        in_range = F.col(cf.VERSION) <= F.lit(high)
+        landed = F.unix_micros(F.col(cf.VERSION))
+        in_range = landed <= F.lit(_to_us(high))
         if low is not None:
-            in_range = in_range & (F.col(cf.VERSION) > F.lit(low))
+            in_range = in_range & (landed > F.lit(_to_us(low)))
         batch = drop_outcomes(records).select(*cf.FEATURE_INPUTS).where(in_range)
         rows, quarantine = feature_changes(latest_per_key(batch, cf.KEY, cf.VERSION))
         self.table.write_batch(rows, batch_id)
         quarantine.write.mode("overwrite").parquet(f"{self.path}/quarantine/batch={batch_id:012d}")
-        commit = self.spark.createDataFrame([(batch_id, low, high)], COMMIT_SCHEMA)
+        commit = self.spark.createDataFrame([(batch_id, _to_us(low), _to_us(high))], COMMIT_SCHEMA)
         commit.coalesce(1).write.mode("overwrite").json(f"{self.path}/_commits/batch={batch_id:012d}")
         return True
 
@@ -102,5 +117,4 @@ def landing_bounds(records: DataFrame, batches: int) -> list[dt.datetime]:
     if row is None or row["m"] is None:
         return []
     edges = sorted(set([*(row["q"] or []), row["m"]]))
-    epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
-    return [epoch + dt.timedelta(microseconds=int(e)) for e in edges]
+    return [_from_us(int(e)) for e in edges]
