@@ -2,16 +2,17 @@
 
 Exports deliver a key more than once (exact re-deliveries and corrected
 versions with a later landing time).  The current record is the one with the
-latest version column.  Both operators are single hash aggregations on the key:
-Spark combines map-side before the shuffle, and since a key holds only a few
-versions no task ever sees a large group.
+latest version column.  Each operator is one shuffle on the key with a
+map-side reduction before it (a partial top-1 for the latest record, partial
+aggregation for the first/latest pair); a key holds only a few versions, so no
+task ever sees a large group.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -22,9 +23,10 @@ def latest_per_key(df: DataFrame, key: str | Sequence[str], version: str) -> Dat
     of them is kept does not matter.  Output column order equals the input's.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    others = [c for c in df.columns if c not in keys]
-    picked = df.groupBy(*keys).agg(F.max_by(F.struct(*others), F.col(version)).alias("_rec"))
-    return picked.select(*keys, *[F.col(f"_rec.{c}").alias(c) for c in others]).select(*df.columns)
+    # A row_number filter of 1 is planned as a partial top-1 per key before the
+    # shuffle and a final one after it, so repeats never cross the network.
+    order = Window.partitionBy(*keys).orderBy(F.col(version).desc())
+    return df.withColumn("_version_rank", F.row_number().over(order)).where(F.col("_version_rank") == 1).drop("_version_rank")
 
 
 def distinct_on(df: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -14,12 +14,18 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pitwise import __version__
 from pitwise.session import input_fingerprint, path_exists, work_root
 
+# Layout version of stored tables and models; bumped whenever what a job
+# stores changes, so artifacts written by other code are never read back.
+ARTIFACT_LAYOUT = 2
+
 
 def artifact_path(spark: SparkSession, kind: str, name: str, inputs: Sequence[str], params: str = "") -> str:
     """Folder of one artifact, keyed by its input files and parameters."""
-    digest = hashlib.sha1(f"{input_fingerprint(spark, *inputs)}|{params}".encode()).hexdigest()[:16]
+    key = f"{__version__}|{ARTIFACT_LAYOUT}|{input_fingerprint(spark, *inputs)}|{params}"
+    digest = hashlib.sha1(key.encode()).hexdigest()[:16]
     return f"{work_root(spark)}/{kind}/{name}/{digest}"
 
 

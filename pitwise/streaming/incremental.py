@@ -73,10 +73,10 @@ class IncrementalFeatureTable:
         """Merge records with ``low < ingested_at <= high``; False if already committed."""
         if any(b == batch_id for b, _, _ in self.commits()):
             return False
-        landed = F.unix_micros(F.col(cf.VERSION))
-        in_range = landed <= F.lit(_to_us(high))
+        # plain column-to-literal comparisons reach the Parquet scan as pushed filters
+        in_range = F.col(cf.VERSION) <= F.lit(_from_us(_to_us(high)))
         if low is not None:
-            in_range = in_range & (landed > F.lit(_to_us(low)))
+            in_range = in_range & (F.col(cf.VERSION) > F.lit(_from_us(_to_us(low))))
         batch = drop_outcomes(records).select(*cf.FEATURE_INPUTS).where(in_range)
         rows, quarantine = feature_changes(latest_per_key(batch, cf.KEY, cf.VERSION))
         self.table.write_batch(rows, batch_id)
