@@ -237,7 +237,9 @@ class ForestModel:
         vec = self.vectorize(spread(df.where(complete_rows(self.encoding))), keep)
         scorer = self.forest.copy().setLeafCol("_leaves").setPredictionCol("").setProbabilityCol("").setRawPredictionCol("")
         scored = scorer.transform(vec).select(*keep, vector_to_array("_leaves").alias("_leaves"))
-        exploded = scored.select(*keep, F.posexplode("_leaves").alias("tree", "_leafd"))
+        # the outer form keeps Spark from adding a size filter that would run
+        # the forest twice per row; every row has one leaf per tree anyway
+        exploded = scored.select(*keep, F.posexplode_outer("_leaves").alias("tree", "_leafd"))
         exploded = exploded.withColumn("leaf", F.col("_leafd").cast("int")).drop("_leafd")
         table = self.leaf_votes(spark)
         if self.forest.totalNumNodes <= 2 * max_broadcast_leaves:

@@ -299,3 +299,29 @@ def train_and_compare(spark: SparkSession, base: str) -> DataFrame:
 def train_and_compare_reference(spark: SparkSession, base: str) -> DataFrame:
     """The parity run with the label-derived flag as an eighth predictor of both models."""
     return _train_and_compare(spark, base, reference=True)
+
+
+def forest_heldout_auc(spark: SparkSession, base: str) -> DataFrame:
+    """Exact AUC of the forest's vote shares on the test calls, with class counts."""
+    shares = forest_votes(spark, base).withColumn("share", F.col("votes") / F.lit(float(FOREST_TREES)))
+    return exact_auc(shares, "share", LABEL)
+
+
+def logistic_heldout_calibration(spark: SparkSession, base: str, bins: int = 10) -> DataFrame:
+    """Observed core-topic rate against mean logistic score per score decile of the test calls.
+
+    Deciles are approximate quantile ranges of the test scores (ties stay in
+    one bin); a well-calibrated model has ``observed_rate`` close to
+    ``mean_score`` in every bin, which is what a probability threshold needs.
+    """
+    from pitwise.operators.ordering import quantile_buckets
+
+    scores = logistic_scores(spark, base).withColumn("_g", F.lit(0))
+    binned = quantile_buckets(scores, ["_g"], "score", bins)
+    return binned.groupBy(F.col("_qb").alias("score_bin")).agg(
+        F.count(F.lit(1)).alias("calls"),
+        F.min("score").alias("min_score"),
+        F.max("score").alias("max_score"),
+        F.avg("score").alias("mean_score"),
+        F.avg(F.col(LABEL).cast("double")).alias("observed_rate"),
+    )

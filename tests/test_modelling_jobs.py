@@ -81,3 +81,13 @@ def test_label_derived_flag_separates_in_the_parity_run(spark, sf0001):
     assert flagged and all(r.score > 0.999999 for r in flagged)
     table = modelling.train_and_compare_reference(spark, sf0001).collect()
     assert sum(r.n for r in table) == len(scored.collect())
+
+
+def test_added_forest_auc_and_calibration(spark, sf0001, forest_votes):
+    auc = modelling.forest_heldout_auc(spark, sf0001).first()
+    assert auc.auc == pytest.approx(_auc([(r.votes, r.core_topic) for r in forest_votes]), abs=1e-12)
+    cal = modelling.logistic_heldout_calibration(spark, sf0001).collect()
+    scores = modelling.logistic_test_scores(spark, sf0001).collect()
+    assert sum(r.calls for r in cal) == len(scores)
+    ordered = sorted(cal, key=lambda r: r.score_bin)
+    assert all(a.max_score <= b.min_score for a, b in zip(ordered, ordered[1:]))
