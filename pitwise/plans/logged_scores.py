@@ -4,11 +4,13 @@ A *logged row* is one distinct (call_id, model_name, model_version) row of the
 score log with NaN made null; a *model* is a (model_name, model_version) pair.
 A call's label is the core topic of its current call record.
 
-Physical plan: the score log is hash-partitioned on ``call_id`` before its
-de-duplication (which that partitioning already satisfies), and the per-call
-labels come out of an aggregation on ``call_id``; the join between them is
-therefore co-partitioned and shuffles neither side again.  Per-model curves
-aggregate to one row per distinct score before any ordering.
+Physical plan: the score log is de-duplicated by a hash aggregation that
+drops copies map-side, before anything is shuffled, so even a call delivered
+millions of times costs one row per task in the shuffle.  The per-call labels
+come out of an aggregation on ``call_id`` (also combined map-side), and the
+join between the two is a shuffle join on a key with at most a few rows per
+side.  Per-model curves aggregate to one row per distinct score before any
+ordering.
 """
 
 from __future__ import annotations
@@ -38,8 +40,8 @@ FOREST_MAJORITY = 0.5
 
 
 def logged_rows(scores: DataFrame) -> DataFrame:
-    """Distinct logged rows, NaN scores made null, partitioned by ``call_id``."""
-    distinct = scores.repartition("call_id").dropDuplicates(["call_id", *MODEL])
+    """Distinct logged rows, NaN scores made null; copies are dropped before the shuffle."""
+    distinct = scores.dropDuplicates(["call_id", *MODEL])
     return distinct.withColumn("score", nan_to_null("score"))
 
 

@@ -44,15 +44,29 @@ class KeyedTable:
         """Store one batch of versioned rows; rewriting a batch id replaces it."""
         self._conform(rows).write.mode("overwrite").parquet(f"{self.path}/parts/batch={batch_id:012d}")
 
+    def has_batches(self) -> bool:
+        """True once any batch has been written."""
+        return path_exists(self.spark, f"{self.path}/parts")
+
     def _all_rows(self) -> DataFrame:
         parts = f"{self.path}/parts"
         if not path_exists(self.spark, parts):
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.parquet(parts).select(*self.schema.fieldNames())
 
-    def current(self) -> DataFrame:
-        """One row per live key: the payload of its greatest-version row."""
+    def current(self, before_version=None, keys: DataFrame | None = None) -> DataFrame:
+        """One row per live key: the payload of its greatest-version row.
+
+        With ``before_version`` only rows of smaller versions count: the table
+        as it stood before that version was written.  With ``keys`` (a
+        one-column DataFrame of keys) only those keys are resolved; the
+        semi-join runs before the aggregation, so only their rows shuffle.
+        """
         rows = self._all_rows()
+        if before_version is not None:
+            rows = rows.where(F.col("_version") < F.lit(before_version))
+        if keys is not None:
+            rows = rows.join(keys.select(F.col(keys.columns[0]).alias(self.key)).distinct(), on=self.key, how="left_semi")
         others = [c for c in self.schema.fieldNames() if c not in (self.key, "_version")]
         latest = rows.groupBy(self.key).agg(F.max_by(F.struct(*others), F.col("_version")).alias("_r"))
         live = latest.where(~F.col("_r._deleted"))

@@ -1,27 +1,35 @@
 """Streaming monitor of logged model scores against corrected call labels.
 
 Both the score log and the call records arrive as streams, in any order
-relative to each other.  They are unioned into one stream and aggregated per
-call in Spark's state store: the label of the latest call record (score rows
-carry no landing time, so ``max_by`` ignores them) and the logged logistic v1
-and forest v1 scores (copies are identical, NaN is made null first).  Each
-micro-batch upserts the touched calls into a :class:`KeyedTable` versioned by
-batch id and refreshes the comparison table, which is a small aggregation of
-the per-call table.  Labels corrected weeks later simply update their call.
+relative to each other, and are unioned into one stream of per-call events.
+A streaming aggregation keyed by ``call_id`` keeps, in Spark's checkpointed
+state store, each call's latest label (``max_by`` on the landing time; score
+events carry none and are ignored by it) and its logged logistic v1 and forest
+v1 scores (copies are identical; NaN is made null first).  In update mode
+each micro-batch emits the new state of the calls it touched.
+
+The comparison table is then maintained by deltas: the touched calls' previous
+state is looked up in the per-call table (a semi-join on the batch's keys
+before any shuffle), their old contributions are retracted and the new ones
+added, and the per-class sums are added to the previous snapshot.  Shuffles
+and aggregations grow with the batch, not with the calls seen so far.  All
+writes go under the batch id, so a replayed batch reproduces the same state.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pitwise.functions.flags import apply_threshold, nan_to_null
-from pitwise.operators.evaluation import compare_models
+from pitwise.functions.flags import nan_to_null
 from pitwise.operators.joins import when_model
 from pitwise.sources import MODEL_SCORES_SCHEMA, SUPPORT_CALLS_SCHEMA
 from pitwise.streaming.keyed_table import KeyedTable
 
+THRESHOLD = 0.6
+FOREST_MAJORITY = 0.5
+
 CALL_STATE = T.StructType(
     [
         T.StructField("call_id", T.LongType()),
@@ -30,8 +38,14 @@ CALL_STATE = T.StructType(
         T.StructField("rf_score", T.DoubleType()),
     ]
 )
-THRESHOLD = 0.6
-FOREST_MAJORITY = 0.5
+COMPARISON = T.StructType(
+    [
+        T.StructField("actual_results", T.LongType()),
+        T.StructField("n", T.LongType()),
+        T.StructField("glm_predictions", T.LongType()),
+        T.StructField("rf_predictions", T.LongType()),
+    ]
+)
 
 
 def monitor_events(calls: DataFrame, scores: DataFrame) -> DataFrame:
@@ -57,32 +71,58 @@ def per_call_state(events: DataFrame) -> DataFrame:
     )
 
 
-def comparison_from_state(state: DataFrame) -> DataFrame:
-    """The comparison table from the per-call state."""
+def contributions(state: DataFrame, sign: int) -> DataFrame:
+    """What each call adds to the table (times ``sign``); calls lacking a label or a score add nothing."""
     ready = state.where(F.col("label").isNotNull() & F.col("glm_score").isNotNull() & F.col("rf_score").isNotNull())
-    flagged = ready.select(
-        F.col("label").alias("actual_results"),
-        apply_threshold("glm_score", THRESHOLD).alias("glm_predictions"),
-        apply_threshold("rf_score", FOREST_MAJORITY).alias("rf_predictions"),
+
+    def flag(c: Column, cut: float) -> Column:
+        return (c > F.lit(cut)).cast("bigint") * F.lit(sign)
+
+    return ready.select(
+        F.col("label").cast("bigint").alias("actual_results"),
+        F.lit(sign).cast("bigint").alias("dn"),
+        flag(F.col("glm_score"), THRESHOLD).alias("dglm"),
+        flag(F.col("rf_score"), FOREST_MAJORITY).alias("drf"),
     )
-    return compare_models(flagged, "actual_results", ["glm_predictions", "rf_predictions"])
 
 
 class ModelMonitor:
-    """Per-call monitor state and comparison table under ``path``."""
+    """Per-call monitor state and the comparison table under ``path``."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.table = KeyedTable(spark, f"{self.path}/calls", "call_id", CALL_STATE, T.LongType())
+        self.calls = KeyedTable(spark, f"{self.path}/calls", "call_id", CALL_STATE, T.LongType())
+        self.table = KeyedTable(spark, f"{self.path}/comparison", "actual_results", COMPARISON, T.LongType())
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("call_id", F.lit(batch_id).cast("bigint").alias("_version"), F.lit(False).alias("_deleted"),
-                            "label", "glm_score", "rf_score")
-        self.table.write_batch(rows, batch_id)
-        comparison_from_state(self.table.current()).coalesce(1).write.mode("overwrite").parquet(
-            f"{self.path}/comparison/batch={batch_id:012d}"
-        )
+        batch = batch.persist()
+        try:
+            change = contributions(batch, 1)
+            if self.calls.has_batches():
+                before = self.calls.current(before_version=batch_id, keys=batch.select("call_id"))
+                change = change.unionByName(contributions(before, -1))
+            delta = change.groupBy("actual_results").agg(
+                F.sum("dn").alias("dn"), F.sum("dglm").alias("dglm"), F.sum("drf").alias("drf")
+            )
+            previous = self.table.current(before_version=batch_id)
+            merged = previous.join(delta, "actual_results", "full_outer").select(
+                "actual_results",
+                F.lit(batch_id).cast("bigint").alias("_version"),
+                F.lit(False).alias("_deleted"),
+                (F.coalesce("n", F.lit(0)) + F.coalesce("dn", F.lit(0))).alias("n"),
+                (F.coalesce("glm_predictions", F.lit(0)) + F.coalesce("dglm", F.lit(0))).alias("glm_predictions"),
+                (F.coalesce("rf_predictions", F.lit(0)) + F.coalesce("drf", F.lit(0))).alias("rf_predictions"),
+            )
+            # the snapshot (one row per class) is computed from the state before
+            # this batch, so it is taken before this batch's call rows are written
+            snapshot = self.spark.createDataFrame(merged.collect(), merged.schema)
+            rows = batch.select("call_id", F.lit(batch_id).cast("bigint").alias("_version"), F.lit(False).alias("_deleted"),
+                                "label", "glm_score", "rf_score")
+            self.calls.write_batch(rows, batch_id)
+            self.table.write_batch(snapshot, batch_id)
+        finally:
+            batch.unpersist()
 
     def run(self, calls: DataFrame, scores: DataFrame, available_now: bool = True):
         writer = (
@@ -99,7 +139,11 @@ class ModelMonitor:
         return query
 
     def comparison(self) -> DataFrame:
-        return comparison_from_state(self.table.current())
+        """The current table: one row per class with at least one call."""
+        current = self.table.current().where(F.col("n") > 0)
+        return current.select(
+            F.col("actual_results").cast("int"), "n", "glm_predictions", "rf_predictions"
+        ).orderBy("actual_results")
 
 
 def stream_scores(spark: SparkSession, folder: str, pattern: str = "model_scores*.parquet") -> DataFrame:

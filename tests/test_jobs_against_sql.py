@@ -50,3 +50,22 @@ CASES = [
 def test_job_equals_reference_sql(spark, sf001, duck001, job, sql):
     ok, only_spark, only_sql = same_rows(job(spark, sf001).collect(), duck001.sql(sql).fetchall())
     assert ok, (only_spark, only_sql)
+
+
+ODD_CASES = [c for c in CASES if c[0].__name__ in {
+    "quarantine_bad_calls", "build_call_features", "hotel_zone_check", "label_corrections",
+    "logged_scores_with_labels", "logged_cutoff_counts", "logged_auc", "unscored_calls", "split_model_rows",
+}]
+
+
+@pytest.mark.parametrize("job,sql", ODD_CASES, ids=[c[0].__name__ for c in ODD_CASES])
+def test_job_equals_reference_sql_on_odd_tables(spark, data_root, job, sql):
+    import os
+
+    from tests.conftest import duck_connection
+
+    folder = os.path.join(data_root, "odd")
+    if not os.path.isdir(folder):
+        pytest.skip("no odd tables beside the scale folders")
+    ok, only_spark, only_sql = same_rows(job(spark, folder).collect(), duck_connection(folder).sql(sql).fetchall())
+    assert ok, (only_spark, only_sql)
