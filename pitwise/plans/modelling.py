@@ -80,29 +80,55 @@ def encoding_for(spark: SparkSession, base: str, reference: bool = False) -> Enc
     return fit_encoding(rows, rows.where(F.col("split") == "train"), _predictors(reference))
 
 
+# Models loaded in this application, by artifact path: a 500-tree forest takes
+# a while to read back, and several jobs of one run score with the same model.
+_LOADED: dict[tuple[str, str], object] = {}
+
+
+def _remember(spark: SparkSession, path: str, model):
+    _LOADED[(spark.sparkContext.applicationId, path)] = model
+    return model
+
+
+def _recall(spark: SparkSession, path: str):
+    return _LOADED.get((spark.sparkContext.applicationId, path))
+
+
+def _mark_complete(spark: SparkSession, path: str, name: str) -> None:
+    spark.createDataFrame([(name,)], "model string").write.mode("overwrite").json(f"{path}/_COMPLETE")
+
+
 def logistic_model(spark: SparkSession, base: str, reference: bool = False) -> LogisticModel:
     """The saved logistic model fitted on the training rows; fitted once."""
     path = artifact_path(spark, "models", f"logistic{_suffix(reference)}", _inputs(base), f"seed={SEED}")
-    if not path_exists(spark, f"{path}/_COMPLETE"):
-        rows = split_rows(spark, base, reference)
-        enc = encoding_for(spark, base, reference)
-        model = fit_logistic(rows.where(F.col("split") == "train"), enc, LABEL)
-        model.save(spark, path)
-        spark.createDataFrame([("logistic",)], "model string").write.mode("overwrite").json(f"{path}/_COMPLETE")
-    return LogisticModel.load(spark, path)
+    known = _recall(spark, path)
+    if known is not None:
+        return known
+    if path_exists(spark, f"{path}/_COMPLETE"):
+        return _remember(spark, path, LogisticModel.load(spark, path))
+    rows = split_rows(spark, base, reference)
+    enc = encoding_for(spark, base, reference)
+    model = fit_logistic(rows.where(F.col("split") == "train"), enc, LABEL)
+    model.save(spark, path)
+    _mark_complete(spark, path, "logistic")
+    return _remember(spark, path, model)
 
 
 def forest_model(spark: SparkSession, base: str, reference: bool = False) -> ForestModel:
     """The saved 500-tree forest fitted on the training rows; fitted once."""
     params = f"seed={SEED},trees={FOREST_TREES},depth={FOREST_DEPTH}"
     path = artifact_path(spark, "models", f"forest{_suffix(reference)}", _inputs(base), params)
-    if not path_exists(spark, f"{path}/_COMPLETE"):
-        rows = split_rows(spark, base, reference)
-        enc = encoding_for(spark, base, reference)
-        train = rows.where(F.col("split") == "train")
-        fit_forest(spark, train, enc, LABEL, path, FOREST_TREES, FOREST_DEPTH, SEED)
-        spark.createDataFrame([("forest",)], "model string").write.mode("overwrite").json(f"{path}/_COMPLETE")
-    return ForestModel.load(spark, path)
+    known = _recall(spark, path)
+    if known is not None:
+        return known
+    if path_exists(spark, f"{path}/_COMPLETE"):
+        return _remember(spark, path, ForestModel.load(spark, path))
+    rows = split_rows(spark, base, reference)
+    enc = encoding_for(spark, base, reference)
+    train = rows.where(F.col("split") == "train")
+    model = fit_forest(spark, train, enc, LABEL, path, FOREST_TREES, FOREST_DEPTH, SEED)
+    _mark_complete(spark, path, "forest")
+    return _remember(spark, path, model)
 
 
 # ------------------------------------------------------------------ jobs
