@@ -23,9 +23,10 @@ from pyspark.ml.classification import RandomForestClassificationModel, RandomFor
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitwise.session import path_exists
 from pitwise.operators.encoding import (
     Encoding,
     complete_rows,
@@ -196,6 +197,7 @@ class ForestModel:
     encoding: Encoding
     forest: RandomForestClassificationModel
     path: str
+    _vote_forest: RandomForestClassificationModel | None = field(default=None, repr=False)
 
     @property
     def num_trees(self) -> int:
@@ -210,42 +212,44 @@ class ForestModel:
         indexed = df.select(*keep, *index_columns(self.encoding), *[F.col(p.name).cast("double") for p in self.encoding.numeric])
         return self.assembler().transform(indexed).select(*keep, "_features")
 
-    def leaf_votes(self, spark: SparkSession) -> DataFrame:
-        """(tree, leaf, vote): the class each leaf of each tree predicts.
+    def vote_forest(self, spark: SparkSession) -> RandomForestClassificationModel:
+        """The same trees with every leaf's class counts made one-hot on its vote.
 
-        Read from the saved model: leaves are the nodes without children, and
-        their order by node id within a tree is the leaf index that
-        ``leafCol`` reports.  One row per leaf; the size of the fitted model.
+        A forest scores a row by adding, over trees, the normalised class
+        counts of the leaf the row reaches.  With one-hot counts that sum is
+        the number of trees voting for each class, so the raw prediction of
+        this forest is an exact vote count.  Built once from the saved model
+        (same structure and splits; only leaf statistics change) and stored
+        beside it.
         """
-        nodes = spark.read.parquet(f"{self.path}/forest/data")
-        leaves = nodes.where(F.col("nodeData.leftChild") == -1).select(
-            F.col("treeID").alias("tree"), F.col("nodeData.id").alias("_id"), F.col("nodeData.prediction").cast("int").alias("vote")
-        )
-        w = Window.partitionBy("tree").orderBy("_id")
-        return leaves.select("tree", (F.row_number().over(w) - 1).alias("leaf"), "vote")
-
-    def votes(self, spark: SparkSession, df: DataFrame, keep: list[str], max_broadcast_leaves: int = 5_000_000) -> DataFrame:
+        if self._vote_forest is not None:
+            return self._vote_forest
+        target = f"{self.path}/vote_forest"
+        if not path_exists(spark, f"{target}/data/_SUCCESS"):
+            source = f"{self.path}/forest"
+            spark.read.text(f"{source}/metadata").coalesce(1).write.mode("overwrite").text(f"{target}/metadata")
+            spark.read.parquet(f"{source}/treesMetadata").write.mode("overwrite").parquet(f"{target}/treesMetadata")
+            nodes = spark.read.parquet(f"{source}/data")
+            vote = F.col("nodeData.prediction")
+            one_hot = F.array(F.lit(1.0) - vote, vote)
+            leaf = F.col("nodeData.leftChild") == -1
+            stats = F.when(leaf, one_hot).otherwise(F.col("nodeData.impurityStats"))
+            nodes.withColumn("nodeData", F.col("nodeData").withField("impurityStats", stats)).write.mode("overwrite").parquet(
+                f"{target}/data"
+            )
+        self._vote_forest = RandomForestClassificationModel.load(target)
+        return self._vote_forest
+
+    def votes(self, spark: SparkSession, df: DataFrame, keep: list[str]) -> DataFrame:
         """Per row: ``votes``, the number of trees whose leaf predicts class 1.
 
-        Rows are scored by the forest once (``leafCol`` gives every tree's
-        leaf), exploded to (row, tree, leaf), joined with the leaf-vote table
-        and summed back.  Each row's exploded rows stay in its partition, so
-        the partial aggregation collapses them before any shuffle.  The
-        leaf-vote table is broadcast when its checked size allows (it is the
-        size of the model, which Spark ships to every task anyway).
+        One pass of the forest's own scoring over the rows, with the vote
+        forest's raw prediction as the count; no explode, join or shuffle.
         """
         vec = self.vectorize(spread(df.where(complete_rows(self.encoding))), keep)
-        scorer = self.forest.copy().setLeafCol("_leaves").setPredictionCol("").setProbabilityCol("").setRawPredictionCol("")
-        scored = scorer.transform(vec).select(*keep, vector_to_array("_leaves").alias("_leaves"))
-        # the outer form keeps Spark from adding a size filter that would run
-        # the forest twice per row; every row has one leaf per tree anyway
-        exploded = scored.select(*keep, F.posexplode_outer("_leaves").alias("tree", "_leafd"))
-        exploded = exploded.withColumn("leaf", F.col("_leafd").cast("int")).drop("_leafd")
-        table = self.leaf_votes(spark)
-        if self.forest.totalNumNodes <= 2 * max_broadcast_leaves:
-            table = F.broadcast(table)
-        joined = exploded.join(table, on=["tree", "leaf"], how="inner")
-        return joined.groupBy(*keep).agg(F.sum("vote").cast("bigint").alias("votes"))
+        scorer = self.vote_forest(spark).setRawPredictionCol("_raw").setProbabilityCol("").setPredictionCol("")
+        raw = scorer.transform(vec)
+        return raw.select(*keep, F.round(vector_to_array("_raw")[1]).cast("bigint").alias("votes"))
 
     def save_encoding(self, spark: SparkSession) -> None:
         self.encoding.save(spark, f"{self.path}/encoding")
