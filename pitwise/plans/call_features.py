@@ -136,7 +136,7 @@ def build_call_features(calls: DataFrame, include_label_derived: bool = False) -
     """The model table: one row per call whose current record is readable.
 
     With ``include_label_derived`` the label-derived ``core_ticket_already_open``
-    flag is added, as in the original analysis; it is computed from the label,
+    flag is added for parity runs; it is computed from the label,
     so it must never feed a model that scores unlabelled calls.
     """
     cols = list(FEATURE_COLUMNS) + ([LABEL_DERIVED] if include_label_derived else [])
