@@ -112,6 +112,7 @@ class StreamingFeatureTable:
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         rows, quarantine = feature_changes(batch)
+        self.table.maybe_compact(batch_id)
         self.table.write_batch(rows, batch_id)
         quarantine.write.mode("overwrite").parquet(f"{self.path}/quarantine/batch={batch_id:012d}")
 
@@ -138,6 +139,7 @@ class StreamingScores:
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         rows, _ = feature_changes(batch)
         scored = rows.select(cf.KEY, "_version", "_deleted", F.when(~F.col("_deleted"), self.model.probability()).alias("score"))
+        self.table.maybe_compact(batch_id)
         self.table.write_batch(scored, batch_id)
 
     def run(self, records: DataFrame, available_now: bool = True):

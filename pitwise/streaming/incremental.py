@@ -79,6 +79,7 @@ class IncrementalFeatureTable:
             in_range = in_range & (F.col(cf.VERSION) > F.lit(_from_us(_to_us(low))))
         batch = drop_outcomes(records).select(*cf.FEATURE_INPUTS).where(in_range)
         rows, quarantine = feature_changes(latest_per_key(batch, cf.KEY, cf.VERSION))
+        self.table.maybe_compact(batch_id)
         self.table.write_batch(rows, batch_id)
         quarantine.write.mode("overwrite").parquet(f"{self.path}/quarantine/batch={batch_id:012d}")
         commit = self.spark.createDataFrame([(batch_id, _to_us(low), _to_us(high))], COMMIT_SCHEMA)

@@ -7,9 +7,12 @@ its row with the greatest version, and drops keys whose winning row is a
 deletion.  Because the winner is decided by version and not by arrival, rows
 may land in any order: an older row arriving late never replaces a newer one.
 
-Reads are one aggregation on the key (combined map-side), so they scale with
-the data like any other shuffle; the per-batch folders are append-only and can
-be folded into a snapshot by :meth:`KeyedTable.compact`.
+Reads are one aggregation on the key (combined map-side).  :meth:`compact`
+folds all batches up to a given id into a snapshot of winning rows; readers
+then take the latest snapshot plus only the batch folders after it (pruned on
+the ``batch`` partition column), so read cost follows the live keys and the
+recent batches, not the whole history.  Compaction must lag the batch being
+written, so a replayed batch still sees the rows before it.
 """
 
 from __future__ import annotations
@@ -48,11 +51,34 @@ class KeyedTable:
         """True once any batch has been written."""
         return path_exists(self.spark, f"{self.path}/parts")
 
+    def latest_snapshot(self) -> int | None:
+        """Id of the last batch folded into a complete snapshot, if any."""
+        folder = f"{self.path}/snapshots"
+        if not path_exists(self.spark, folder):
+            return None
+        jvm = self.spark.sparkContext._jvm
+        jpath = jvm.org.apache.hadoop.fs.Path(folder)
+        fs = jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        done = []
+        for status in fs.listStatus(jpath):
+            name = status.getPath().getName()
+            if name.startswith("upto=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                done.append(int(name.split("=", 1)[1]))
+        return max(done) if done else None
+
     def _all_rows(self) -> DataFrame:
         parts = f"{self.path}/parts"
-        if not path_exists(self.spark, parts):
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.parquet(parts).select(*self.schema.fieldNames())
+        names = self.schema.fieldNames()
+        snap = self.latest_snapshot()
+        rows = self.spark.createDataFrame([], self.schema)
+        if snap is not None:
+            rows = self.spark.read.schema(self.schema).parquet(f"{self.path}/snapshots/upto={snap:012d}").select(*names)
+        if path_exists(self.spark, parts):
+            recent = self.spark.read.parquet(parts)
+            if snap is not None:
+                recent = recent.where(F.col("batch") > F.lit(snap))
+            rows = rows.unionByName(recent.select(*names))
+        return rows
 
     def current(self, before_version=None, keys: DataFrame | None = None) -> DataFrame:
         """One row per live key: the payload of its greatest-version row.
@@ -72,16 +98,33 @@ class KeyedTable:
         live = latest.where(~F.col("_r._deleted"))
         return live.select(self.key, *[F.col(f"_r.{f.name}").alias(f.name) for f in self.payload.fields if f.name != self.key])
 
-    def compact(self, snapshot_id: int) -> None:
-        """Fold all batches into one snapshot batch holding only the winning rows.
+    def compact(self, upto: int) -> None:
+        """Fold every batch with id <= ``upto`` into one snapshot of winning rows.
 
-        The snapshot is written as batch ``snapshot_id`` (greater than every
-        folded batch); older batch folders stay valid, so readers during and
-        after compaction see the same table.
+        Deleted keys stay in the snapshot as deletions, so a later reader
+        still resolves them correctly; batch folders are left in place.
         """
-        rows = self._all_rows()
+        snap = self.latest_snapshot()
+        if snap is not None and snap >= upto:
+            return
+        rows = self._all_rows_upto(upto)
         others = [c for c in self.schema.fieldNames() if c not in (self.key, "_version")]
         latest = rows.groupBy(self.key).agg(F.max_by(F.struct("_version", *others), F.col("_version")).alias("_r"))
         flat = latest.select(self.key, *[F.col(f"_r.{c}").alias(c) for c in ["_version", *others]])
-        # materialise before writing beside the folders being read
-        self.write_batch(flat.checkpoint(eager=True), snapshot_id)
+        self._conform(flat).write.mode("overwrite").parquet(f"{self.path}/snapshots/upto={upto:012d}")
+
+    def _all_rows_upto(self, upto: int) -> DataFrame:
+        names = self.schema.fieldNames()
+        snap = self.latest_snapshot()
+        rows = self.spark.createDataFrame([], self.schema)
+        if snap is not None:
+            rows = self.spark.read.schema(self.schema).parquet(f"{self.path}/snapshots/upto={snap:012d}").select(*names)
+        recent = self.spark.read.parquet(f"{self.path}/parts").where(F.col("batch") <= F.lit(upto))
+        if snap is not None:
+            recent = recent.where(F.col("batch") > F.lit(snap))
+        return rows.unionByName(recent.select(*names))
+
+    def maybe_compact(self, batch_id: int, every: int = 50) -> None:
+        """Compact up to the previous batch once every ``every`` batches."""
+        if batch_id > 0 and batch_id % every == 0:
+            self.compact(batch_id - 1)

@@ -96,6 +96,8 @@ class ModelMonitor:
         self.table = KeyedTable(spark, f"{self.path}/comparison", "actual_results", COMPARISON, T.LongType())
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
+        self.calls.maybe_compact(batch_id)
+        self.table.maybe_compact(batch_id)
         batch = batch.persist()
         try:
             change = contributions(batch, 1)

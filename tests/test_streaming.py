@@ -97,3 +97,28 @@ def test_monitor_streams_end_at_the_batch_comparison(spark, sf0001):
     monitor.run(stream_calls(spark, landing), stream_scores(spark, landing))
     want = ls.model_comparison(scores, records).collect()
     assert [tuple(r) for r in monitor.comparison().collect()] == [tuple(r) for r in want]
+
+
+def test_keyed_table_compaction_keeps_the_table(spark):
+    from pyspark.sql import types as T
+
+    from pitwise.streaming.keyed_table import KeyedTable
+
+    payload = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.StringType())])
+    table = KeyedTable(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"), "k", payload, T.LongType())
+    batches = [
+        [(1, 10, False, "a"), (2, 10, False, "b")],
+        [(1, 20, False, "a2"), (3, 5, False, "c")],
+        [(2, 30, True, None), (1, 15, False, "old")],  # a late, older row for key 1 must not win
+        [(4, 1, False, "d")],
+        [(3, 40, False, "c2"), (2, 35, False, "b3")],
+    ]
+    schema = "k long, _version long, _deleted boolean, v string"
+    for i, rows in enumerate(batches[:4]):
+        table.write_batch(spark.createDataFrame(rows, schema), i)
+    before = sorted(tuple(r) for r in table.current().collect())
+    table.compact(2)
+    assert table.latest_snapshot() == 2
+    assert sorted(tuple(r) for r in table.current().collect()) == before == [(1, "a2"), (3, "c"), (4, "d")]
+    table.write_batch(spark.createDataFrame(batches[4], schema), 4)
+    assert sorted(tuple(r) for r in table.current().collect()) == [(1, "a2"), (2, "b3"), (3, "c2"), (4, "d")]
