@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import hashlib
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -31,12 +33,15 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder where jobs write their tables, models and stream state.
 
     It is the cluster's ``spark.checkpoint.dir`` (or the checkpoint folder set
-    on the running context); a job never falls back to a machine-local folder,
-    so one of them must be present.
+    on the running context).  Only a session whose tasks all run in this process
+    gets a scratch folder of its own where neither is set; on a cluster that is an
+    error, since executors do not see the driver's folders.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        root = tempfile.mkdtemp(prefix="pitwise-")
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
