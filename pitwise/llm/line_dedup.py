@@ -18,33 +18,33 @@ from pitwise.llm.shared import connected_components, stored
 #: A signature has three lanes of 21 bits, whose counters share one long while it is summed.
 LANE = 21
 #: Signatures that differ in up to MOST_BITS of their bits agree in BLOCKS - MOST_BITS blocks.
-MOST_BITS, BLOCKS = 4, 6
+MOST_BITS, BLOCKS = 3, 4
 
 
 def normal_form(line: Column) -> Column:
-    """The line's letters and digits in lower case, as words joined by one space."""
-    return F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{N}]+", " "))
+    """The line's words of letters and digits in lower case."""
+    return F.array_remove(F.split(F.lower(line), r"[^\p{L}\p{N}]+"), "")
 
 
-def numbered_lines(docs: DataFrame) -> DataFrame:
-    """``id``, ``line_no`` (from 0) and ``words`` (normal form) of each line that has any, for ``docs`` (id, text)."""
-    lines = docs.select("id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    return lines.select("id", "line_no", normal_form(F.col("line")).alias("words")).where("words != ''")
-
+def signed_lines(docs: DataFrame) -> DataFrame:
+    """``id``, ``line_no`` (from 0), ``line`` (hash of its normal form) and ``signature`` of each line that has words.
 
-def signatures(lines: DataFrame) -> DataFrame:
-    """``id``, ``line_no`` and ``signature`` of each line: the bits that more than half of its words' hashes have."""
-    words = lines.select("id", "line_no", F.explode(F.split("words", " ")).alias("word"))
-    words = words.select("id", "line_no", F.xxhash64("word").alias("hash"))
+    A signature has the bits that more than half of the hashes of the line's
+    distinct words have: common words, repeated, would make all long lines alike.
+    """
+    lines = docs.select("id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    lines = lines.select("id", "line_no", normal_form(F.col("line")).alias("words"))
+    words = lines.select("id", "line_no", F.xxhash64("words").alias("line"), F.explode(F.array_distinct("words")).alias("word"))
+    words = words.select("id", "line_no", "line", F.xxhash64("word").alias("hash"))
     lanes = f"{1 | 1 << LANE | 1 << 2 * LANE}L"
     sums = [F.sum(F.expr(f"shiftrightunsigned(hash, {bit}) & {lanes}")).alias(f"sum_{bit}") for bit in range(LANE)]
-    counts = words.groupBy("id", "line_no").agg(F.count("*").alias("count"), *sums)
+    counts = words.groupBy("id", "line_no", "line").agg(F.count("*").alias("count"), *sums)
     bits = [
         f"IF(2 * (shiftright(sum_{bit}, {lane * LANE}) & {(1 << LANE) - 1}) > count, {1 << (bit + lane * LANE)}L, 0L)"
         for bit in range(LANE)
         for lane in range(3)
     ]
-    return counts.select("id", "line_no", F.expr(" | ".join(bits)).alias("signature"))
+    return counts.select("id", "line_no", "line", F.expr(" | ".join(bits)).alias("signature"))
 
 
 def close_signatures(distinct: DataFrame) -> DataFrame:
@@ -75,9 +75,7 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_
     their removed lines, and an empty table gives an empty result.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    lines = numbered_lines(rows)
-    places = lines.select("id", "line_no", F.xxhash64("words").alias("line"))
-    places = stored(places.join(signatures(lines), ["id", "line_no"]), "lines")
+    places = stored(signed_lines(rows), "lines")
     place = F.struct("id", "line_no")
     distinct = places.groupBy("line", "signature").agg(F.min(place).alias("first"), F.count("*").alias("copies"))
     distinct = stored(distinct, "distinct-lines")
@@ -96,7 +94,7 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_
     wanted = distinct.join(wanted, "line").select("line", "first.id", "first.line_no")
     wanted = wanted.groupBy("id").agg(F.collect_list(F.struct("line_no", "line")).alias("wanted"))
     texts = rows.join(wanted, "id").select(F.split("text", "\n").alias("lines"), F.explode("wanted").alias("want"))
-    texts = stored(texts.select("want.line", normal_form(F.get("lines", F.col("want.line_no"))).alias("words")), "line-words")
+    texts = stored(texts.select("want.line", F.array_join(normal_form(F.get("lines", F.col("want.line_no"))), " ").alias("words")), "line-words")
     pairs = pairs.join(texts.toDF("line_a", "words_a"), "line_a").join(texts.toDF("line_b", "words_b"), "line_b")
     most = F.expr(f"CAST(floor({1 - similarity!r}D * greatest(length(words_a), length(words_b)) + 1e-9) AS int)")
     edits = F.call_function("levenshtein", "words_a", "words_b", most)
