@@ -21,9 +21,17 @@ LANE = 21
 MOST_BITS, BLOCKS = 3, 4
 
 
-def normal_form(line: Column) -> Column:
-    """The line's words of letters and digits in lower case."""
-    return F.array_remove(F.split(F.lower(line), r"[^\p{L}\p{N}]+"), "")
+def words_of(line: Column) -> Column:
+    """The line's normal form: its words of letters and digits in lower case; the first and last may be empty."""
+    return F.split(F.lower(line), r"[^\p{L}\p{N}]+")
+
+
+def word_letters(line: Column) -> Column:
+    """The normal form with one character for each word, so that an edit distance counts words."""
+    words = F.filter(words_of(line), lambda word: word != "")
+    # characters 0x1000 to 0xCFFF, chosen by hash
+    code = lambda word: F.hex(F.pmod(F.xxhash64(word), F.lit(0xC000)) + 0x1000)
+    return F.decode(F.unhex(F.array_join(F.transform(words, code), "")), "UTF-16BE")
 
 
 def signed_lines(docs: DataFrame) -> DataFrame:
@@ -33,9 +41,10 @@ def signed_lines(docs: DataFrame) -> DataFrame:
     distinct words have: common words, repeated, would make all long lines alike.
     """
     lines = docs.select("id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    lines = lines.select("id", "line_no", normal_form(F.col("line")).alias("words"))
-    words = lines.select("id", "line_no", F.xxhash64("words").alias("line"), F.explode(F.array_distinct("words")).alias("word"))
-    words = words.select("id", "line_no", "line", F.xxhash64("word").alias("hash"))
+    # words are hashed at once: numbers are cheaper than texts to compare and to pass on
+    hashes = F.array_remove(F.transform(words_of(F.col("line")), lambda word: F.xxhash64(word)), F.xxhash64(F.lit("")))
+    lines = lines.select("id", "line_no", hashes.alias("hashes"))
+    words = lines.select("id", "line_no", F.xxhash64("hashes").alias("line"), F.explode(F.array_distinct("hashes")).alias("hash"))
     lanes = f"{1 | 1 << LANE | 1 << 2 * LANE}L"
     sums = [F.sum(F.expr(f"shiftrightunsigned(hash, {bit}) & {lanes}")).alias(f"sum_{bit}") for bit in range(LANE)]
     counts = words.groupBy("id", "line_no", "line").agg(F.count("*").alias("count"), *sums)
@@ -68,8 +77,8 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_
     """``id_col``, ``n_lines`` and ``removed_lines`` (numbers from 0, in order) of every row.
 
     Lines match when their normal forms are equal, or when their signatures are
-    close and one normal form becomes the other by edits of at most one minus
-    ``similarity`` of the longer one's letters.  Of all lines connected by matches
+    close and one normal form becomes the other by changing, adding or leaving out
+    at most one minus ``similarity`` of the longer one's words.  Of all lines connected by matches
     the first stays, in the document of smallest id.  Lines without letters or
     digits always stay; null texts have no lines.  Rows that repeat an id share
     their removed lines, and an empty table gives an empty result.
@@ -94,7 +103,7 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_
     wanted = distinct.join(wanted, "line").select("line", "first.id", "first.line_no")
     wanted = wanted.groupBy("id").agg(F.collect_list(F.struct("line_no", "line")).alias("wanted"))
     texts = rows.join(wanted, "id").select(F.split("text", "\n").alias("lines"), F.explode("wanted").alias("want"))
-    texts = stored(texts.select("want.line", F.array_join(normal_form(F.get("lines", F.col("want.line_no"))), " ").alias("words")), "line-words")
+    texts = stored(texts.select("want.line", word_letters(F.get("lines", F.col("want.line_no"))).alias("words")), "line-words")
     pairs = pairs.join(texts.toDF("line_a", "words_a"), "line_a").join(texts.toDF("line_b", "words_b"), "line_b")
     most = F.expr(f"CAST(floor({1 - similarity!r}D * greatest(length(words_a), length(words_b)) + 1e-9) AS int)")
     edits = F.call_function("levenshtein", "words_a", "words_b", most)
