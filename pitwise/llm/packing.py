@@ -14,6 +14,7 @@ import os
 import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +34,7 @@ class WordEncoder:
     memory.
     """
 
-    def __init__(self, tokenizer_json: str, most_words: int = 400_000):
+    def __init__(self, tokenizer_json: str, most_words: int = 800_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -56,6 +57,12 @@ class WordEncoder:
         return [next(whole) if cut is None else b"".join(map(self.known.__getitem__, cut)) for cut in words]
 
 
+@lru_cache(maxsize=1)
+def word_encoder(tokenizer_json: str) -> WordEncoder:
+    """One encoder for all tasks of a Python worker, so that its words stay known."""
+    return WordEncoder(tokenizer_json)
+
+
 def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int, with_ids: bool, id_col: str, text_col: str) -> DataFrame:
     """One row for each piece: ``id``, ``piece``, ``start``, ``length``, ``ids_crc32`` and, if asked for, ``ids``."""
     schema = "id long, piece int, start long, length long, ids_crc32 long" + ", ids binary" * with_ids
@@ -65,7 +72,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: in
         spec = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def run(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(spec.value)
+        encoder = word_encoder(spec.value)
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches(rows):
             out = []

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -132,6 +133,12 @@ class TokenCounter:
         return [next(whole) if cut is None else sum(map(self.known.__getitem__, cut)) for cut in parts]
 
 
+@lru_cache(maxsize=1)
+def token_counter(tokenizer_json: str) -> TokenCounter:
+    """One counter for all tasks of a Python worker, so that its words stay known."""
+    return TokenCounter(tokenizer_json)
+
+
 def count_tokens(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col``, ``n_bytes`` (UTF-8) and ``n_tokens`` of every row, as the tokenizer's library counts them.
 
@@ -144,7 +151,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", t
         spec = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def run(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = TokenCounter(spec.value)
+        counter = token_counter(spec.value)
         for batch in batches(rows):
             tokens = counter.count(batch.column(2).to_pylist())
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(tokens, pa.int64())], ["id", "n_bytes", "n_tokens"])
