@@ -19,7 +19,6 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # The only accepted layout: four-digit year, two-digit fields, one space.
-WALL_CLOCK_FORMAT = "yyyy-MM-dd HH:mm:ss"
 _WALL_CLOCK_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
 # English abbreviated weekday labels, Sunday first, as the level order of the
@@ -41,8 +40,8 @@ def parse_wall_clock(text: Column | str) -> Column:
     """
     c = _col(text)
     trimmed = F.trim(c)
-    parsed = F.try_to_timestamp(trimmed, F.lit(WALL_CLOCK_FORMAT)).cast("timestamp_ntz")
-    return F.when(trimmed.rlike(_WALL_CLOCK_SHAPE), parsed)
+    # straight to a wall clock: by way of an instant, the session zone's clock changes would show
+    return F.when(trimmed.rlike(_WALL_CLOCK_SHAPE), trimmed.try_cast("timestamp_ntz"))
 
 
 def valid_wall_clock(text: Column | str) -> Column:

@@ -87,19 +87,23 @@ class IncrementalFeatureTable:
         return True
 
     def run(self, records: DataFrame, bounds: Sequence[dt.datetime], stop_after: int | None = None) -> int:
-        """Merge the ranges ``(bounds[i-1], bounds[i]]`` in order, resuming after the last commit.
+        """Merge the ranges between ``bounds`` in order, resuming after the last commit.
 
-        The first range is open below.  Returns the number of batches merged in
-        this call; ``stop_after`` stops early, as an interrupted run would.
+        The first range starts where the last commit ended (open below if there is
+        none), whatever bounds earlier runs had; bounds up to there are skipped.
+        Returns the number of batches merged in this call; ``stop_after`` stops
+        early, as an interrupted run would.
         """
+        done = self.commits()
+        next_id, low = (done[-1][0] + 1, done[-1][2]) if done else (0, None)
         merged = 0
-        low = None
-        for i, high in enumerate(bounds):
+        for high in sorted(bounds):
+            if low is not None and _to_us(high) <= _to_us(low):
+                continue
             if stop_after is not None and merged >= stop_after:
                 break
-            if self.merge_batch(records, i, low, high):
-                merged += 1
-            low = high
+            self.merge_batch(records, next_id, low, high)
+            next_id, low, merged = next_id + 1, high, merged + 1
         return merged
 
     def current(self) -> DataFrame:
