@@ -149,6 +149,20 @@ def separated_levels(rows: DataFrame, encoding: Encoding, label: str) -> tuple[l
     return separated, remaining
 
 
+def with_unseen_levels(separated: list[tuple[str, str, int]], encoding: Encoding) -> list[tuple[str, str, int]]:
+    """``separated`` with the levels that training never saw, where they stand for a separated baseline.
+
+    A level without training rows is scored as the first level present there; if
+    that one is separated, both take the same limit.
+    """
+    out = []
+    for name, level, cls in separated:
+        present = encoding.present[name]
+        unseen = [other for other in encoding.levels[name] if other not in present] if level == present[0] else []
+        out += [(name, each, cls) for each in [level, *unseen]]
+    return out
+
+
 def level_text_of(name: str) -> Column:
     return F.col(name).cast("string")
 
@@ -163,6 +177,7 @@ def fit_logistic(train: DataFrame, encoding: Encoding, label: str, max_iter: int
     rows = spread(train.where(complete_rows(encoding) & F.col(label).isNotNull())).persist()
     try:
         separated, remaining = separated_levels(rows, encoding, label)
+        separated = with_unseen_levels(separated, encoding)
         fit_enc = encoding
         if separated:
             fit_enc = fit_encoding(remaining, remaining, encoding.predictors)

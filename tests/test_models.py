@@ -110,3 +110,13 @@ def test_encoding_round_trip():
     enc = Encoding(PREDS, {"a": ["0", "1"], "src": ["a", "b"]}, {"a": ["0", "1"], "src": ["b"]})
     again = Encoding.from_json(enc.to_json())
     assert again.term_names() == enc.term_names() == ["a=1", "x"]
+
+
+def test_unseen_level_takes_the_limit_of_a_separated_baseline(spark):
+    # "a" comes first in training and never has label 1; "new" occurs only outside training
+    rows = [("a", float(k), 0) for k in range(10)] + [("b", float(k), k % 2) for k in range(20)] + [("c", float(k), k % 3 % 2) for k in range(20)]
+    train = spark.createDataFrame(rows, "channel string, x double, y int")
+    every = train.union(spark.createDataFrame([("new", 3.0, 1)], train.schema))
+    encoding = fit_encoding(every, train, [Predictor("channel", "text"), Predictor("x", "numeric")])
+    model = fit_logistic(train, encoding, "y")
+    assert every.where("channel = 'new'").select(model.probability()).first()[0] == 0.0

@@ -83,6 +83,17 @@ def test_incremental_upsert_resumes_and_ignores_reruns(spark, sf0001):
     assert ok, (a, b)
 
 
+def test_incremental_upsert_resumes_with_other_bounds(spark, sf0001):
+    records = load_support_calls(spark, sf0001)
+    bounds = landing_bounds(records, 4)
+    table = IncrementalFeatureTable(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    table.run(records.where(F.col("ingested_at") <= F.lit(bounds[1])), bounds[:2])
+    # new records, cut otherwise: one bound before the last commit, and a range across it
+    assert table.run(records, [bounds[0], bounds[3]]) == 1
+    ok, a, b = same_rows(table.current().collect(), cf.build_call_features(records).collect())
+    assert ok, (a, b)
+
+
 def test_monitor_streams_end_at_the_batch_comparison(spark, sf0001):
     records = load_support_calls(spark, sf0001)
     scores = load_model_scores(spark, sf0001)

@@ -77,3 +77,18 @@ def test_zone_names_are_case_sensitive_region_names(spark):
     zones = ["Europe/Amsterdam", " Europe/Amsterdam ", "europe/amsterdam", "Amsterdam", "", None, "Asia/Kolkata"]
     df = spark.createDataFrame([(z,) for z in zones], "z string")
     assert [r[0] for r in df.select(is_known_zone(F.col("z"))).collect()] == [True, True, False, False, False, False, True]
+
+
+def test_wall_clocks_do_not_depend_on_the_session_zone(spark):
+    # 02:30 on this day does not exist in New York
+    df = spark.createDataFrame([("2024-03-10 02:30:00",)], "t string")
+    seconds = to_epoch_seconds(localize_by_row(parse_wall_clock("t"), F.lit("Asia/Tokyo")))
+    before = spark.conf.get("spark.sql.session.timeZone")
+    found = []
+    try:
+        for zone in ("UTC", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            found.append(df.select(seconds).first()[0])
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert found == [1710005400, 1710005400]
