@@ -7,7 +7,9 @@ binned unless the name says so: counts are exact at every distinct score.
 Scaling: rows are first aggregated to one row per (group, distinct score)
 with map-side combining.  Running totals over the descending score order use
 the two-level bucketed scheme of :mod:`pitwise.operators.ordering`, so no
-task ever holds a whole group; class totals are small per-group rows.
+task ever holds a whole group; class totals are small per-group rows.  The
+per-score counts and everything that rests on a sketch are written once, under
+the shared working folder, before they are used more than once.
 """
 
 from __future__ import annotations
@@ -17,7 +19,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitwise.operators.ordering import count_at_or_below, quantile_buckets, running_totals
+from pitwise.operators.joins import join_dimension
+from pitwise.operators.ordering import BOUNDS_MAX_GROUPS, count_at_or_below, quantile_buckets, running_totals
+from pitwise.session import written
 
 _ONE_GROUP = "_all"
 
@@ -42,27 +46,39 @@ def score_counts(df: DataFrame, score: str, label: str, group_cols: Sequence[str
 
 
 def cumulative_counts(counts: DataFrame, group_cols: Sequence[str], num_buckets: int = 256) -> DataFrame:
-    """Add ``tp`` and ``fp`` (rows with score >= this score) and class totals.
+    """Add ``tp`` and ``fp``: the group's positives and negatives with at least this score.
 
-    ``P`` and ``N`` are the group's positives and negatives.  Buckets are
+    ``counts`` is read several times and should be a stored table.  Buckets are
     approximate quantiles of the distinct scores of each group.
     """
     g = list(group_cols)
-    totals = counts.groupBy(*g).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
     bucketed = quantile_buckets(counts, g, "score", num_buckets)
     cum = running_totals(bucketed, g, "_qb", [F.col("score").desc()], ["pos", "neg"], descending_buckets=True)
-    cum = cum.withColumnRenamed("cum_pos", "tp").withColumnRenamed("cum_neg", "fp").drop("_qb")
-    return cum.join(totals, on=g, how="inner")
+    return cum.withColumnsRenamed({"cum_pos": "tp", "cum_neg": "fp"}).drop("_qb")
 
 
-def _check_two_classes(totals: DataFrame, fail: bool) -> DataFrame:
-    """Keep groups that have both classes; with ``fail`` an absent class raises."""
-    if fail:
-        bad = totals.where((F.col("P") == 0) | (F.col("N") == 0)).limit(1).count()
-        empty = totals.limit(1).count() == 0
-        if bad or empty:
-            raise ValueError("ROC analysis needs both classes among the scored rows")
-    return totals.where((F.col("P") > 0) & (F.col("N") > 0))
+def _class_totals(counts: DataFrame, group_cols: Sequence[str], fail: bool) -> DataFrame:
+    """Positives ``P`` and negatives ``N`` of the groups that have both.
+
+    With ``fail``, a group with one class only, or no group at all, raises.
+    """
+    totals = written(counts.groupBy(*group_cols).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N")), "class-totals")
+    both = (F.col("P") > 0) & (F.col("N") > 0)
+    if fail and (totals.isEmpty() or not totals.where(~both).isEmpty()):
+        raise ValueError("ROC analysis needs both classes among the scored rows")
+    return totals.where(both)
+
+
+def _ranked_scores(df: DataFrame, score: str, label: str, g: list[str], fail: bool) -> tuple[DataFrame, DataFrame]:
+    """Cumulative counts at every distinct score with ``P`` and ``N``, and the class totals.
+
+    The counts are written once.  All joins use columns of that stored table, so
+    that the group column of ungrouped data is a real join key and not a constant,
+    which Spark would drop from the condition.
+    """
+    counts = written(score_counts(df, score, label, g), "score-counts")
+    totals = _class_totals(counts, g, fail)
+    return join_dimension(cumulative_counts(counts, g), totals, g, "inner"), totals
 
 
 def cutoff_counts(
@@ -79,16 +95,12 @@ def cutoff_counts(
     ``fail_on_one_class=False`` are left out.
     """
     df, g = _groups(df, group_cols)
-    cum = cumulative_counts(score_counts(df, score, label, g), g)
-    totals = cum.select(*g, "P", "N").dropDuplicates(g)
-    ok = _check_two_classes(totals, fail_on_one_class).select(*g)
-    cum = cum.join(ok, on=g, how="left_semi")
-    finite = cum.select(*g, F.col("score").alias("cutoff"), "tp", "fp", (F.col("N") - F.col("fp")).alias("tn"), (F.col("P") - F.col("tp")).alias("fn"))
-    top = totals.join(ok, on=g, how="left_semi").select(
-        *g, F.lit(float("inf")).alias("cutoff"), F.lit(0).cast("bigint").alias("tp"), F.lit(0).cast("bigint").alias("fp"),
-        F.col("N").cast("bigint").alias("tn"), F.col("P").cast("bigint").alias("fn"),
+    ranked, totals = _ranked_scores(df, score, label, g, fail_on_one_class)
+    none = F.lit(0).cast("bigint")
+    top = totals.select(*g, F.lit(float("inf")).alias("score"), none.alias("tp"), none.alias("fp"), "P", "N")
+    out = ranked.select(*top.columns).unionByName(top).select(
+        *g, F.col("score").alias("cutoff"), "tp", "fp", (F.col("N") - F.col("fp")).alias("tn"), (F.col("P") - F.col("tp")).alias("fn")
     )
-    out = finite.select(*g, "cutoff", *[F.col(c).cast("bigint").alias(c) for c in ("tp", "fp", "tn", "fn")]).unionByName(top)
     return out.drop(_ONE_GROUP) if not group_cols else out
 
 
@@ -123,9 +135,8 @@ def counts_at_cutoffs(
     cut_arr = F.array(*[F.lit(c) for c in cuts])
     rows = df.where(F.col(score).isNotNull() & F.col(label).isin(0, 1)).select(*g, label, score, cut_arr.alias("_cuts"))
     reached = count_at_or_below(rows, "_cuts", score, "_j", len(cuts)).select(*g, F.col(label).alias("_y"), "_j")
-    per_j = reached.groupBy(*g, "_j").agg(*_label_counts(F.col("_y")))
-    totals = per_j.groupBy(*g).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
-    ok = _check_two_classes(totals, fail_on_one_class)
+    per_j = written(reached.groupBy(*g, "_j").agg(*_label_counts(F.col("_y"))), "cutoff-counts")
+    ok = _class_totals(per_j, g, fail_on_one_class)
     # a row reaching j cutoffs is positive at cutoffs 1..j
     spread = per_j.select(*g, "pos", "neg", F.explode(F.sequence(F.lit(1), F.greatest(F.col("_j"), F.lit(1)))).alias("_k"), "_j")
     spread = spread.where(F.col("_k") <= F.col("_j"))
@@ -161,11 +172,10 @@ def exact_auc(df: DataFrame, score: str, label: str, group_cols: Sequence[str] =
     decimal arithmetic.
     """
     df, g = _groups(df, group_cols)
-    cum = cumulative_counts(score_counts(df, score, label, g), g)
+    ranked, _ = _ranked_scores(df, score, label, g, fail_on_one_class)
     below = F.col("N") - F.col("fp")
     term = F.col("pos").cast("decimal(38,0)") * (F.lit(2) * below + F.col("neg")).cast("decimal(38,0)")
-    agg = cum.groupBy(*g).agg(F.first("P").alias("P"), F.first("N").alias("N"), F.sum(term).alias("_twice"))
-    ok = _check_two_classes(agg, fail_on_one_class)
+    ok = ranked.groupBy(*g, "P", "N").agg(F.sum(term).alias("_twice"))
     out = ok.select(
         *g,
         F.col("P").cast("bigint").alias("positives"),
@@ -188,13 +198,12 @@ def binned_auc(df: DataFrame, score: str, label: str, group_cols: Sequence[str]
     df, g = _groups(df, group_cols)
     rows = df.where(F.col(score).isNotNull() & F.col(label).isin(0, 1)).select(*g, score, label)
     binned = quantile_buckets(rows, g, score, num_bins, accuracy)
-    per_bin = binned.groupBy(*g, "_qb").agg(*_label_counts(F.col(label)))
+    per_bin = written(binned.groupBy(*g, "_qb").agg(*_label_counts(F.col(label))), "bin-counts")
     cum = running_totals(per_bin, g, "_qb", [F.col("_qb").asc()], ["neg"])
-    totals = per_bin.groupBy(*g).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
+    totals = _class_totals(per_bin, g, fail_on_one_class)
     below = F.col("cum_neg") - F.col("neg")
     term = F.col("pos").cast("decimal(38,0)") * (F.lit(2) * below + F.col("neg")).cast("decimal(38,0)")
-    agg = cum.groupBy(*g).agg(F.sum(term).alias("_twice")).join(totals, on=g)
-    ok = _check_two_classes(agg, fail_on_one_class)
+    ok = cum.groupBy(*g).agg(F.sum(term).alias("_twice")).join(totals, on=g)
     out = ok.select(
         *g,
         F.col("P").cast("bigint").alias("positives"),
@@ -215,11 +224,11 @@ def quantile_cutoff_counts(df: DataFrame, score: str, label: str, group_cols: Se
     rows = df.where(F.col(score).isNotNull() & F.col(label).isin(0, 1))
     probs = [k / num_quantiles for k in range(1, num_quantiles + 1)]
     sketch = rows.groupBy(*g).agg(F.percentile_approx(score, probs, accuracy).alias("_cuts"))
-    joined = rows.select(*g, label, score).join(sketch, on=g, how="inner")
+    sketch = written(sketch, "quantile-cutoffs")
+    joined = join_dimension(rows.select(*g, label, score), sketch, g, "inner", BOUNDS_MAX_GROUPS)
     reached = count_at_or_below(joined, "_cuts", score, "_j", num_quantiles).select(*g, F.col(label).alias("_y"), "_j")
-    per_j = reached.groupBy(*g, "_j").agg(*_label_counts(F.col("_y")))
-    totals = per_j.groupBy(*g).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
-    ok = totals.where((F.col("P") > 0) & (F.col("N") > 0)).join(sketch, on=g)
+    per_j = written(reached.groupBy(*g, "_j").agg(*_label_counts(F.col("_y"))), "cutoff-counts")
+    ok = _class_totals(per_j, g, fail=False).join(sketch, on=g)
     spread = per_j.select(*g, "pos", "neg", "_j", F.explode(F.sequence(F.lit(1), F.greatest(F.col("_j"), F.lit(1)))).alias("_k"))
     at_k = spread.where(F.col("_k") <= F.col("_j")).groupBy(*g, "_k").agg(F.sum("pos").alias("tp"), F.sum("neg").alias("fp"))
     grid = ok.select(*g, "P", "N", F.posexplode("_cuts").alias("_i", "cutoff")).withColumn("_k", F.col("_i") + 1)

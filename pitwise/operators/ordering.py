@@ -22,9 +22,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitwise.operators.joins import join_dimension
+from pitwise.session import written
+
 # Hex digits of the MD5 digest used as a bucket: 16**4 = 65,536 buckets.
 HASH_BUCKET_DIGITS = 4
 
+# Most groups whose quantile boundaries (some hundred numbers each) are broadcast.
+BOUNDS_MAX_GROUPS = 10_000
+
 
 def running_totals(
     df: DataFrame,
@@ -86,19 +92,39 @@ def quantile_buckets(
 ) -> DataFrame:
     """Add ``_qb``: the number of approximate ``value`` quantiles at or below the row's value.
 
-    Boundaries come from ``percentile_approx`` per group (one small row per
-    group); the bucket index is order-preserving in ``value``.  Buckets of
-    heavily tied values stay whole, which keeps ties together.
+    Boundaries come from ``percentile_approx`` per group and are written before
+    use: the sketch depends on the order in which partial sketches meet, and
+    every use of the buckets must see the same boundaries.  The bucket index is
+    order-preserving in ``value``.  Buckets of heavily tied values stay whole,
+    which keeps ties together.
     """
     group_cols = list(group_cols)
     if not group_cols:
         raise ValueError("quantile_buckets needs at least one group column")
     probs = [i / num_buckets for i in range(1, num_buckets)]
     bounds = df.groupBy(*group_cols).agg(F.percentile_approx(value, probs, accuracy).alias("_bounds"))
-    joined = df.join(bounds, on=group_cols, how="inner")
+    joined = join_dimension(df, written(bounds, "quantile-bounds"), group_cols, "inner", BOUNDS_MAX_GROUPS)
     return count_at_or_below(joined, "_bounds", value, "_qb", len(probs)).drop("_bounds")
 
 
+def exact_percentiles(counts: DataFrame, group_cols: Sequence[str], value: str, rows: str, percents: Sequence[int]) -> DataFrame:
+    """Per group, columns ``p05``, ``p50``, ...: exact percentiles, never interpolated.
+
+    ``counts`` has one row per group and distinct ``value`` with its number of
+    ``rows``; it is read several times, so it should be a stored table.  A
+    percentile is the smallest value that at least that share of the rows doesn't
+    exceed.  No task holds a whole group, however many values that has.
+    """
+    g = list(group_cols)
+    totals = counts.groupBy(*g).agg(F.sum(rows).alias("_total"))
+    ranked = running_totals(quantile_buckets(counts, g, value), g, "_qb", [F.col(value)], [rows], prefix="_cum_")
+    ranked = join_dimension(ranked, totals, g, "inner")
+    reached = F.col(f"_cum_{rows}") * 100
+    return ranked.groupBy(*g).agg(
+        *[F.min(F.when(reached >= F.col("_total") * p, F.col(value))).alias(f"p{p:02d}") for p in percents]
+    )
+
+
 def count_at_or_below(df: DataFrame, bounds: str, value: str, out: str, max_len: int) -> DataFrame:
     """Add ``out``: how many entries of the ascending array ``bounds`` are <= ``value``.
 

@@ -4,31 +4,23 @@
 run.  Here rows are ordered by a seeded MD5 of a unique key (then the key),
 and cut at exact counts rounded half to even, so the same rows and seed give
 the same sample on any partitioning.  The order is a global rank computed in
-two levels (see :mod:`pitwise.operators.ordering`), never in one task.
+two levels (see :mod:`pitwise.operators.ordering`), never in one task; the rows
+are counted first, so that the cuts are plain numbers in the plan.
 """
 
 from __future__ import annotations
 
-from decimal import Decimal
+from decimal import ROUND_HALF_EVEN, Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwise.operators.ordering import hash_rank
 
 
-def exact_count(n: Column, fraction: float) -> Column:
+def exact_count(n: int, fraction: float) -> int:
     """``round_half_even(fraction * n)`` in exact decimal arithmetic."""
-    frac = Decimal(str(fraction))
-    return F.bround(n.cast("decimal(38,0)") * F.lit(frac), 0).cast("bigint")
-
-
-def _with_total(ranked: DataFrame) -> DataFrame:
-    # The total is the largest rank; a window over the whole table is avoided
-    # by aggregating it once and attaching it with an equi-join on a constant
-    # key to a one-row table (broadcast by AQE).
-    total = ranked.agg(F.max("_rank").alias("_n")).withColumn("_k", F.lit(0))
-    return ranked.withColumn("_k", F.lit(0)).join(F.broadcast(total), "_k").drop("_k")
+    return int((n * Decimal(str(fraction))).to_integral_value(ROUND_HALF_EVEN))
 
 
 def sample_fraction(df: DataFrame, fraction: float, key: str, seed: int = 42) -> DataFrame:
@@ -36,9 +28,8 @@ def sample_fraction(df: DataFrame, fraction: float, key: str, seed: int = 42) ->
 
     ``key`` must be unique and non-null.
     """
-    ranked = _with_total(hash_rank(df, key, seed))
-    keep = F.col("_rank") <= exact_count(F.col("_n"), fraction)
-    return ranked.where(keep).drop("_rank", "_n")
+    size = exact_count(df.count(), fraction)
+    return hash_rank(df, key, seed).where(F.col("_rank") <= size).drop("_rank")
 
 
 def split_dataset(
@@ -56,12 +47,12 @@ def split_dataset(
     validation the remainder: 60/30/10 with the defaults.  Not stratified.
     ``key`` must be unique and non-null.
     """
-    ranked = _with_total(hash_rank(df, key, seed))
-    n_train = exact_count(F.col("_n"), train)
-    n_test = exact_count(F.col("_n") - n_train, test_of_rest)
+    n = df.count()
+    n_train = exact_count(n, train)
+    n_test = exact_count(n - n_train, test_of_rest)
     label = (
         F.when(F.col("_rank") <= n_train, F.lit("train"))
         .when(F.col("_rank") <= n_train + n_test, F.lit("test"))
         .otherwise(F.lit("validate"))
     )
-    return ranked.withColumn(split_col, label).drop("_rank", "_n")
+    return hash_rank(df, key, seed).withColumn(split_col, label).drop("_rank")

@@ -7,7 +7,7 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a job of this library expects; applied by ``build_session`` and
 # suggested for cluster deployments (AQE re-plans joins and coalesces small
@@ -81,3 +81,15 @@ def input_fingerprint(spark: SparkSession, *paths: str) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder under the working root for one run of ``job``."""
     return f"{work_root(spark)}/{job}/{uuid.uuid4().hex}"
+
+
+def written(df: DataFrame, step: str) -> DataFrame:
+    """Write ``df`` to a fresh folder under the working root and read it back.
+
+    Every later use sees the same rows, also when they rest on a sketch that a
+    second computation would give differently, and lost executors cost no
+    recomputation of what came before.
+    """
+    path = run_folder(df.sparkSession, f"steps/{step}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

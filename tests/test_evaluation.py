@@ -123,3 +123,18 @@ def test_perfect_models_table(spark):
     df = spark.createDataFrame(rows, "actual_results int, glm_predictions int, rf_predictions int")
     out = [tuple(r) for r in compare_models(df, "actual_results", ["glm_predictions", "rf_predictions"]).collect()]
     assert out == [(0, 7233, 0, 0), (1, 7767, 7767, 7767)]
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().optimizedPlan().toString() + df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_ungrouped_curve_joins_on_keys(spark):
+    df = spark.range(5000).selectExpr("rand(3) s", "cast(id % 3 = 0 as int) y")
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(cutoff_counts(df, "s", "y"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert "Join" in plan and "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
