@@ -26,7 +26,7 @@ from pitwise.functions.times import (
     to_epoch_seconds,
     weekday_label,
 )
-from pitwise.operators.columns import drop_outcomes
+from pitwise.operators.columns import derive_columns, drop_outcomes
 from pitwise.operators.records import latest_per_key
 
 CALL_ZONE = "Europe/Amsterdam"
@@ -99,9 +99,10 @@ def with_point_in_time(df: DataFrame) -> DataFrame:
     start = _instant(AS_OF)
     cancelled = mask_future(_instant("reservation_cancelled"), start)
     ticket = mask_future(_instant("ticket_created"), start)
-    df = df.withColumns({"call_start": start, "cancelled_known": cancelled, "ticket_known": ticket})
     start_s = to_epoch_seconds("call_start")
-    return df.withColumns(
+    return derive_columns(
+        df,
+        {"call_start": start, "cancelled_known": cancelled, "ticket_known": ticket},
         {
             "is_cancelled": presence_flag("cancelled_known"),
             "ticket_open": presence_flag("ticket_known"),
@@ -111,7 +112,7 @@ def with_point_in_time(df: DataFrame) -> DataFrame:
             "age_of_reservation": start_s - to_epoch_seconds(_instant("reservation_created")),
             "distance_to_checkin": to_epoch_seconds(_instant(HOTEL_TIME)) - start_s,
             "call_start_day": weekday_label(_wall(AS_OF)),
-        }
+        },
     )
 
 

@@ -188,3 +188,17 @@ SELECT call_start_day,
   sum(CASE WHEN core_topic = 1 THEN 1 ELSE 0 END) / count(*) AS positive_rate
 FROM f WHERE core_topic IS NOT NULL GROUP BY call_start_day
 """
+
+HOTEL_CORE_TOPIC_RATES_SQL = f"""
+WITH h AS (
+  SELECT hotel_id, count(*) AS calls, count(core_topic) AS labelled,
+    count(*) FILTER (WHERE core_topic = 1) AS positives
+  FROM ({CURRENT_CALLS_SQL}) GROUP BY hotel_id
+)
+SELECT hotel_id,
+  CAST(row_number() OVER (ORDER BY calls DESC, hotel_id) = 1 AS INTEGER) AS busiest,
+  calls, labelled, positives,
+  positives / nullif(labelled, 0) AS core_topic_rate,
+  (sum(positives) OVER () - positives) / nullif(sum(labelled) OVER () - labelled, 0) AS rest_core_topic_rate
+FROM h
+"""

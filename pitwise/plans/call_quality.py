@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwise.operators.joins import join_dimension
-from pitwise.operators.records import first_and_latest
+from pitwise.operators.records import first_and_latest, latest_per_key
+from pitwise.session import written
 
 
 def hotel_zone_issues(current: DataFrame, hotels: DataFrame) -> DataFrame:
@@ -40,6 +41,37 @@ def label_changes(calls: DataFrame) -> DataFrame:
     )
 
 
+def topic_rates_by_hotel(calls: DataFrame) -> DataFrame:
+    """Per hotel: calls, labels and core-topic rate, against all other hotels together.
+
+    A hotel with a large share of the calls can carry the label's overall rate; it
+    is marked ``busiest``.  Calls count for the hotel of their current record.  Only
+    one row of overall sums, taken from the per-hotel table, reaches the driver.
+    """
+    current = latest_per_key(calls.select("call_id", "ingested_at", "hotel_id", "core_topic"), "call_id", "ingested_at")
+    hotels = current.groupBy("hotel_id").agg(
+        F.count(F.lit(1)).alias("calls"),
+        F.count("core_topic").alias("labelled"),
+        F.count(F.when(F.col("core_topic") == 1, F.lit(1))).alias("positives"),
+    )
+    hotels = written(hotels, "hotel-topics")
+    every = hotels.agg(
+        F.coalesce(F.sum("labelled"), F.lit(0)).alias("labelled"),
+        F.coalesce(F.sum("positives"), F.lit(0)).alias("positives"),
+        F.max_by("hotel_id", F.struct("calls", -F.col("hotel_id"))).alias("busiest"),
+    ).first()
+    rest = F.try_divide(every.positives - F.col("positives"), every.labelled - F.col("labelled"))
+    return hotels.select(
+        "hotel_id",
+        (F.col("hotel_id") == F.lit(every.busiest)).cast("int").alias("busiest"),
+        "calls",
+        "labelled",
+        "positives",
+        F.try_divide("positives", "labelled").alias("core_topic_rate"),
+        rest.alias("rest_core_topic_rate"),
+    )
+
+
 def label_rates_by_weekday(features: DataFrame) -> DataFrame:
     """Call volume and core-topic rate per weekday of call start, labelled calls only."""
     labelled = features.where(F.col("core_topic").isNotNull())

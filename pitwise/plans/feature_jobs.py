@@ -11,7 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pitwise.plans import call_features as cf
 from pitwise.plans.artifacts import stored_table
-from pitwise.plans.call_quality import hotel_zone_issues, label_changes, label_rates_by_weekday, percentiles_long
+from pitwise.plans.call_quality import (
+    hotel_zone_issues,
+    label_changes,
+    label_rates_by_weekday,
+    percentiles_long,
+    topic_rates_by_hotel,
+)
 from pitwise.operators.columns import drop_outcomes
 from pitwise.sources import load_hotels, load_support_calls
 
@@ -61,7 +67,8 @@ def call_features(spark: SparkSession, base: str, include_label_derived: bool =
 
 
 def build_call_features(spark: SparkSession, base: str) -> DataFrame:
-    """The point-in-time model table of the calls in ``base``."""
+    """The point-in-time model table of the calls in ``base``; bad records are stored apart."""
+    quarantined_records(spark, base)
     return call_features(spark, base)
 
 
@@ -110,6 +117,11 @@ def label_corrections(spark: SparkSession, base: str) -> DataFrame:
     return label_changes(load_support_calls(spark, base))
 
 
+def hotel_core_topic_rates(spark: SparkSession, base: str) -> DataFrame:
+    """Per hotel: calls, labelled calls and core-topic rate, set against all other hotels."""
+    return topic_rates_by_hotel(load_support_calls(spark, base))
+
+
 def weekday_label_rates(spark: SparkSession, base: str) -> DataFrame:
     """Call volume and core-topic rate per weekday of call start."""
     return label_rates_by_weekday(call_features(spark, base))

@@ -30,8 +30,10 @@ from pitwise.operators.evaluation import (
     quantile_cutoff_counts,
     with_rates,
 )
-from pitwise.operators.joins import when_model
+from pitwise.operators.joins import exclude_keys, when_model
+from pitwise.operators.ordering import exact_percentiles
 from pitwise.plans.call_quality import percentiles_long
+from pitwise.session import written
 
 MODEL = ["model_name", "model_version"]
 THRESHOLD = 0.6
@@ -126,11 +128,11 @@ def model_auc(scores: DataFrame, calls: DataFrame) -> DataFrame:
 def model_best_cutoff(scores: DataFrame, calls: DataFrame) -> DataFrame:
     """Per model: the finite cutoff with the largest ``tpr - fpr``; ties go to the highest cutoff."""
     curves = model_roc_curves(scores, calls).where(F.col("cutoff") != float("inf"))
-    best = curves.groupBy(*MODEL).agg(
-        F.max(F.struct((F.col("tpr") - F.col("fpr")).alias("d"), F.col("cutoff").alias("c"), "tpr", "fpr")).alias("b")
-    )
-    return best.select(*MODEL, F.col("b.c").alias("cutoff"), F.col("b.tpr").alias("tpr"), F.col("b.fpr").alias("fpr"),
-                       F.col("b.d").alias("tpr_minus_fpr"))
+    tp, fp, tn, fn = (F.col(c).cast("decimal(19,0)") for c in ("tp", "fp", "tn", "fn"))
+    # (tpr - fpr) * P * N in whole numbers, since rounded rates would break ties at random
+    height = tp * (fp + tn) - fp * (tp + fn)
+    best = curves.groupBy(*MODEL).agg(F.max(F.struct(height.alias("height"), "cutoff", "tpr", "fpr")).alias("b"))
+    return best.select(*MODEL, "b.cutoff", "b.tpr", "b.fpr", (F.col("b.tpr") - F.col("b.fpr")).alias("tpr_minus_fpr"))
 
 
 def forest_class_cutoffs(scores: DataFrame, cutoffs: tuple[float, float] = (0.7, 0.3)) -> DataFrame:
@@ -144,7 +146,7 @@ def calls_without_scores(scores: DataFrame, calls: DataFrame, name: str = "logis
     scored = scores.where(
         (F.col("model_name") == name) & (F.col("model_version") == version) & nan_to_null("score").isNotNull()
     ).select("call_id")
-    return calls.select("call_id").distinct().join(scored, on="call_id", how="left_anti")
+    return exclude_keys(calls.select("call_id").distinct(), "call_id", scored)
 
 
 def version_comparison(scores: DataFrame, calls: DataFrame, name: str = "logistic", old: str = "v1", new: str = "v2") -> DataFrame:
@@ -178,11 +180,32 @@ def confusion_by_channel(scores: DataFrame, calls: DataFrame) -> DataFrame:
     return rows.groupBy("call_source", *MODEL).agg(*_confusion(flag, F.col("label")))
 
 
-def daily_flag_rates(scores: DataFrame, calls: DataFrame) -> DataFrame:
-    """Per Amsterdam call date and model: scored, flagged, labelled, positives, true flags."""
+def dated_scores(scores: DataFrame, calls: DataFrame) -> DataFrame:
+    """Logged rows with a non-null score and their call's Amsterdam date and label."""
     attrs = current_call_attributes(calls, "core_topic", "call_start_time")
     dated = attrs.withColumn("call_date", F.to_date(parse_wall_clock("call_start_time"))).where(F.col("call_date").isNotNull())
-    rows = logged_rows(scores).where(F.col("score").isNotNull()).join(dated, on="call_id", how="inner")
+    return logged_rows(scores).where(F.col("score").isNotNull()).join(dated, on="call_id", how="inner")
+
+
+def weekly_score_drift(scores: DataFrame, calls: DataFrame) -> DataFrame:
+    """Per model and call week: calls scored, exact score percentiles and the flag rate.
+
+    A model whose inputs drift gives other scores long before labels arrive.  The
+    rows are reduced to one per week and distinct score before any ordering.
+    """
+    week = F.to_date(F.date_trunc("week", "call_date")).alias("week_start")
+    per_week = [*MODEL, "week_start"]
+    counts = dated_scores(scores, calls).groupBy(*MODEL, week, "score").agg(F.count(F.lit(1)).alias("rows"))
+    counts = written(counts, "weekly-scores")
+    flagged = F.sum(F.when(F.col("score") > THRESHOLD, F.col("rows")).otherwise(0))
+    totals = counts.groupBy(*per_week).agg(F.sum("rows").alias("scored"), (flagged / F.sum("rows")).alias("flag_rate"))
+    percentiles = exact_percentiles(counts, per_week, "score", "rows", (5, 25, 50, 75, 95))
+    return totals.join(percentiles, per_week).select(*per_week, "scored", "p05", "p25", "p50", "p75", "p95", "flag_rate")
+
+
+def daily_flag_rates(scores: DataFrame, calls: DataFrame) -> DataFrame:
+    """Per Amsterdam call date and model: scored, flagged, labelled, positives, true flags."""
+    rows = dated_scores(scores, calls)
     flagged = F.col("score") > F.lit(THRESHOLD)
     label = F.col("core_topic")
     return rows.groupBy("call_date", *MODEL).agg(

@@ -126,7 +126,8 @@ LOGGED_BEST_CUTOFF_SQL = f"""
 WITH r AS ({LOGGED_ROC_CURVE_SQL}),
 o AS (
   SELECT *, tpr - fpr AS d,
-    row_number() OVER (PARTITION BY model_name, model_version ORDER BY tpr - fpr DESC, cutoff DESC) AS rn
+    row_number() OVER (PARTITION BY model_name, model_version
+      ORDER BY CAST(tp AS HUGEINT) * (fp + tn) - CAST(fp AS HUGEINT) * (tp + fn) DESC, cutoff DESC) AS rn
   FROM r WHERE cutoff <> CAST('inf' AS DOUBLE)
 )
 SELECT model_name, model_version, cutoff, tpr, fpr, d AS tpr_minus_fpr FROM o WHERE rn = 1
@@ -194,3 +195,21 @@ FROM logged l JOIN d USING (call_id)
 WHERE l.score IS NOT NULL AND d.call_date IS NOT NULL
 GROUP BY call_date, model_name, model_version
 """
+
+LOGGED_SCORE_DRIFT_SQL = f"""
+WITH {_BASE},
+d AS (
+  SELECT call_id,
+    CAST(CASE WHEN regexp_full_match(trim(call_start_time), {_SHAPE})
+      THEN try_strptime(trim(call_start_time), '%Y-%m-%d %H:%M:%S') END AS DATE) AS call_date
+  FROM labels
+)
+SELECT model_name, model_version, CAST(date_trunc('week', call_date) AS DATE) AS week_start,
+  count(*) AS scored,
+  quantile_disc(score, 0.05) AS p05, quantile_disc(score, 0.25) AS p25, quantile_disc(score, 0.5) AS p50,
+  quantile_disc(score, 0.75) AS p75, quantile_disc(score, 0.95) AS p95,
+  count(*) FILTER (WHERE score > 0.6) / count(*) AS flag_rate
+FROM logged l JOIN d USING (call_id)
+WHERE l.score IS NOT NULL AND d.call_date IS NOT NULL
+GROUP BY ALL
+"""

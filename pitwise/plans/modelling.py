@@ -13,9 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwise.functions.flags import apply_threshold
+from pitwise.functions.flags import apply_threshold, class_indicator
 from pitwise.operators.encoding import Encoding, Predictor, complete_rows, fit_encoding, level_rates
 from pitwise.operators.evaluation import compare_models, cutoff_counts, exact_auc, roc_at_cutoffs, with_rates
+from pitwise.operators.joins import align_predictions
 from pitwise.operators.models import ForestModel, LogisticModel, fit_forest, fit_logistic
 from pitwise.operators.sampling import sample_fraction, split_dataset
 from pitwise.plans.artifacts import artifact_path, stored_table
@@ -53,6 +54,14 @@ def _suffix(reference: bool) -> str:
     return "_reference" if reference else ""
 
 
+def _logistic_settings() -> str:
+    return f"seed={SEED}"
+
+
+def _forest_settings() -> str:
+    return f"seed={SEED},trees={FOREST_TREES},depth={FOREST_DEPTH}"
+
+
 def _inputs(base: str) -> list[str]:
     return [f"{base.rstrip('/')}/support_calls.parquet"]
 
@@ -71,7 +80,7 @@ def split_rows(spark: SparkSession, base: str, reference: bool = False) -> DataF
         rows = model_rows(call_features(spark, base, include_label_derived=reference), predictors)
         return split_dataset(rows, KEY, 0.6, 0.75, SEED)
 
-    return stored_table(spark, f"split_model_rows{_suffix(reference)}", _inputs(base), build, params=f"seed={SEED}")
+    return stored_table(spark, f"split_model_rows{_suffix(reference)}", _inputs(base), build, params=_logistic_settings())
 
 
 def encoding_for(spark: SparkSession, base: str, reference: bool = False) -> Encoding:
@@ -100,7 +109,7 @@ def _mark_complete(spark: SparkSession, path: str, name: str) -> None:
 
 def logistic_model(spark: SparkSession, base: str, reference: bool = False) -> LogisticModel:
     """The saved logistic model fitted on the training rows; fitted once."""
-    path = artifact_path(spark, "models", f"logistic{_suffix(reference)}", _inputs(base), f"seed={SEED}")
+    path = artifact_path(spark, "models", f"logistic{_suffix(reference)}", _inputs(base), _logistic_settings())
     known = _recall(spark, path)
     if known is not None:
         return known
@@ -116,8 +125,7 @@ def logistic_model(spark: SparkSession, base: str, reference: bool = False) -> L
 
 def forest_model(spark: SparkSession, base: str, reference: bool = False) -> ForestModel:
     """The saved 500-tree forest fitted on the training rows; fitted once."""
-    params = f"seed={SEED},trees={FOREST_TREES},depth={FOREST_DEPTH}"
-    path = artifact_path(spark, "models", f"forest{_suffix(reference)}", _inputs(base), params)
+    path = artifact_path(spark, "models", f"forest{_suffix(reference)}", _inputs(base), _forest_settings())
     known = _recall(spark, path)
     if known is not None:
         return known
@@ -183,17 +191,23 @@ def logistic_with_leak_coefficients(spark: SparkSession, base: str) -> DataFrame
     return spark.createDataFrame(logistic_model(spark, base, reference=True).terms(), "term string, estimate double")
 
 
-def scored_split(spark: SparkSession, base: str, split: str, reference: bool = False) -> DataFrame:
-    """Rows of one split with the logistic score."""
+def held_out_scores(spark: SparkSession, base: str, reference: bool = False) -> DataFrame:
+    """Rows outside the training split with their ``split`` and the logistic score."""
     model = logistic_model(spark, base, reference)
-    rows = split_rows(spark, base, reference).where(F.col("split") == split)
-    return rows.select(KEY, LABEL, model.probability().alias("score"))
+    rows = split_rows(spark, base, reference).where(F.col("split") != "train")
+    return rows.select(KEY, LABEL, "split", model.probability().alias("score"))
+
+
+def scored_split(spark: SparkSession, base: str, split: str, reference: bool = False) -> DataFrame:
+    """Rows of one held-out split with the logistic score."""
+    return held_out_scores(spark, base, reference).where(F.col("split") == split).drop("split")
 
 
 def logistic_scores(spark: SparkSession, base: str, reference: bool = False) -> DataFrame:
     """Stored held-out (test) logistic scores."""
     return stored_table(
-        spark, f"logistic_test_scores{_suffix(reference)}", _inputs(base), lambda: scored_split(spark, base, "test", reference)
+        spark, f"logistic_test_scores{_suffix(reference)}", _inputs(base),
+        lambda: scored_split(spark, base, "test", reference), params=_logistic_settings(),
     )
 
 
@@ -235,10 +249,13 @@ def validation_flag_counts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def score_new_calls(spark: SparkSession, base: str) -> DataFrame:
-    """Score the not-yet-labelled calls with the saved logistic model."""
-    model = logistic_model(spark, base)
-    unlabelled = call_features(spark, base).where(F.col(LABEL).isNull())
-    return unlabelled.select(KEY, model.probability().alias("score"))
+    """Score the not-yet-labelled calls with the saved logistic model; stored by call."""
+
+    def build() -> DataFrame:
+        unlabelled = call_features(spark, base).where(F.col(LABEL).isNull())
+        return unlabelled.select(KEY, logistic_model(spark, base).probability().alias("score"))
+
+    return stored_table(spark, "new_call_scores", _inputs(base), build, params=_logistic_settings())
 
 
 # ------------------------------------------------------------------ forest
@@ -263,8 +280,7 @@ def forest_votes(spark: SparkSession, base: str, reference: bool = False) -> Dat
         half = model.num_trees // 2
         return votes.withColumn("predicted", (F.col("votes") > F.lit(half)).cast("int"))
 
-    params = f"seed={SEED},trees={FOREST_TREES},depth={FOREST_DEPTH}"
-    return stored_table(spark, f"forest_test_votes{_suffix(reference)}", _inputs(base), build, params=params)
+    return stored_table(spark, f"forest_test_votes{_suffix(reference)}", _inputs(base), build, params=_forest_settings())
 
 
 def forest_test_votes(spark: SparkSession, base: str) -> DataFrame:
@@ -294,11 +310,15 @@ def forest_heldout_cutoff_counts(spark: SparkSession, base: str) -> DataFrame:
 
 def aligned_predictions(spark: SparkSession, base: str, reference: bool = False) -> DataFrame:
     """Per test call: actual class, logistic flag at 0.6 and forest majority vote."""
-    glm = logistic_scores(spark, base, reference).select(
-        KEY, F.col(LABEL).alias("actual_results"), apply_threshold("score", THRESHOLD).alias("glm_predictions")
+    scores = logistic_scores(spark, base, reference)
+    return align_predictions(
+        scores.select(KEY, class_indicator(LABEL).alias("actual_results")),
+        KEY,
+        {
+            "glm_predictions": scores.select(KEY, apply_threshold("score", THRESHOLD).alias("glm_predictions")),
+            "rf_predictions": forest_votes(spark, base, reference).withColumnRenamed("predicted", "rf_predictions"),
+        },
     )
-    rf = forest_votes(spark, base, reference).select(KEY, F.col("predicted").alias("rf_predictions"))
-    return glm.join(rf, on=KEY, how="left")
 
 
 def heldout_aligned_predictions(spark: SparkSession, base: str) -> DataFrame:
@@ -312,9 +332,11 @@ def _train_and_compare(spark: SparkSession, base: str, reference: bool) -> DataF
     stored_table(
         spark, f"logistic_heldout_roc{_suffix(reference)}", _inputs(base),
         lambda: with_rates(cutoff_counts(logistic_scores(spark, base, reference), "score", LABEL)),
+        params=_logistic_settings(),
     )
     table = compare_models(aligned, "actual_results", ["glm_predictions", "rf_predictions"])
-    return stored_table(spark, f"model_comparison{_suffix(reference)}", _inputs(base), lambda: table)
+    return stored_table(spark, f"model_comparison{_suffix(reference)}", _inputs(base), lambda: table,
+                        params=f"{_forest_settings()},threshold={THRESHOLD}")
 
 
 def train_and_compare(spark: SparkSession, base: str) -> DataFrame:

@@ -84,6 +84,11 @@ def logged_daily_flag_rates(spark: SparkSession, base: str) -> DataFrame:
     return ls.daily_flag_rates(*_both(spark, base))
 
 
+def logged_score_drift(spark: SparkSession, base: str) -> DataFrame:
+    """Weekly score percentiles and flag rate of every logged model."""
+    return ls.weekly_score_drift(*_both(spark, base))
+
+
 def approx_logged_roc(spark: SparkSession, base: str) -> DataFrame:
     """Approximate ROC of every logged model at 100 score quantiles."""
     return ls.approx_roc(*_both(spark, base))

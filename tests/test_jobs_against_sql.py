@@ -43,6 +43,8 @@ CASES = [
     (monitoring_jobs.logged_version_comparison, lsql.LOGGED_VERSION_COMPARISON_SQL),
     (monitoring_jobs.logged_confusion_by_channel, lsql.LOGGED_CONFUSION_BY_CHANNEL_SQL),
     (monitoring_jobs.logged_daily_flag_rates, lsql.LOGGED_DAILY_FLAG_RATES_SQL),
+    (monitoring_jobs.logged_score_drift, lsql.LOGGED_SCORE_DRIFT_SQL),
+    (feature_jobs.hotel_core_topic_rates, fsql.HOTEL_CORE_TOPIC_RATES_SQL),
 ]
 
 
@@ -55,6 +57,7 @@ def test_job_equals_reference_sql(spark, sf001, duck001, job, sql):
 ODD_CASES = [c for c in CASES if c[0].__name__ in {
     "quarantine_bad_calls", "build_call_features", "hotel_zone_check", "label_corrections",
     "logged_scores_with_labels", "logged_cutoff_counts", "logged_auc", "unscored_calls", "split_model_rows",
+    "logged_score_drift", "hotel_core_topic_rates", "logged_best_cutoff",
 }]
 
 
