@@ -45,14 +45,13 @@ def signed_lines(docs: DataFrame) -> DataFrame:
     hashes = F.array_remove(F.transform(words_of(F.col("line")), lambda word: F.xxhash64(word)), F.xxhash64(F.lit("")))
     lines = lines.select("id", "line_no", hashes.alias("hashes"))
     words = lines.select("id", "line_no", F.xxhash64("hashes").alias("line"), F.explode(F.array_distinct("hashes")).alias("hash"))
-    lanes = f"{1 | 1 << LANE | 1 << 2 * LANE}L"
-    sums = [F.sum(F.expr(f"shiftrightunsigned(hash, {bit}) & {lanes}")).alias(f"sum_{bit}") for bit in range(LANE)]
+    lanes = 1 | 1 << LANE | 1 << 2 * LANE
+    sums = [F.sum(F.expr(f"shiftrightunsigned(hash, {bit}) & {lanes}L")).alias(f"sum_{bit}") for bit in range(LANE)]
     counts = words.groupBy("id", "line_no", "line").agg(F.count("*").alias("count"), *sums)
-    bits = [
-        f"IF(2 * (shiftright(sum_{bit}, {lane * LANE}) & {(1 << LANE) - 1}) > count, {1 << (bit + lane * LANE)}L, 0L)"
-        for bit in range(LANE)
-        for lane in range(3)
-    ]
+    # what is added brings a lane's top bit up just where the lane holds more than half of the count
+    top = 1 << (LANE - 1)
+    counts = counts.withColumn("add", F.expr(f"({top - 1} - count div 2) * {lanes}L"))
+    bits = [f"shiftright((sum_{bit} + add) & {lanes * top}L, {LANE - 1 - bit})" for bit in range(LANE)]
     return counts.select("id", "line_no", "line", F.expr(" | ".join(bits)).alias("signature"))
 
 
