@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
@@ -27,8 +28,8 @@ from pitwise.llm.shared import batches, cut_at_spaces, part_text, stored
 RANKED_ROWS = 100_000
 
 
-class WordEncoder:
-    """Encodes texts with a byte-level tokenizer, remembering the ids of each word.
+class WordEncoder(dict[str, bytes]):
+    """Encodes texts with a byte-level tokenizer, remembering the ids of each part between spaces.
 
     Texts with longer white space are encoded whole.  ``most_words`` bounds the
     memory.
@@ -39,22 +40,28 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.merge = self.tokenizer.model.tokenize
         self.most_words = most_words
-        self.known: dict[str, bytes] = {}
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in encoded]
+    def __missing__(self, part: str) -> bytes:
+        """The ids of a part of ``cut_at_spaces`` that is not known yet."""
+        if part.isascii() and part.isalpha():
+            # a single word to the tokenizer, whose vocabulary writes the space before it as this letter
+            ids = array("I", [token.id for token in self.merge("\u0120" + part)]).tobytes()
+        else:
+            ids = self._encode(part_text(part))
+        self[part] = ids
+        return ids
+
+    def _encode(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
-        if len(self.known) > self.most_words:
-            self.known.clear()
-        words = list(map(cut_at_spaces, texts))
-        new = list({word for cut in words if cut for word in cut} - self.known.keys())
-        self.known.update(zip(new, self._encode(list(map(part_text, new)))))
-        whole = iter(self._encode([text for text, cut in zip(texts, words) if cut is None]))
-        return [next(whole) if cut is None else b"".join(map(self.known.__getitem__, cut)) for cut in words]
+        if len(self) > self.most_words:
+            self.clear()
+        cuts = map(cut_at_spaces, texts)
+        return [self._encode(text) if cut is None else b"".join(map(self.__getitem__, cut)) for text, cut in zip(texts, cuts)]
 
 
 @lru_cache(maxsize=1)
