@@ -1,24 +1,25 @@
 """Removes repeated lines from documents, small changes in wording included.
 
 Lines are compared in a normal form of lower-case words.  Equal ones are grouped by
-hash.  The others get a SimHash of their words: two signatures that differ in few
-bits agree in whole blocks of bits, so that an equality join on blocks finds them.
-An edit distance then decides, and one occurrence stays of each connected group.
+hash.  Of the others, each change of a word spoils two pairs of neighbouring words at
+most.  So two lines that match share a pair of words among the few rarest ones of
+each, and an equality join on those finds every match.  An edit distance then
+decides, and one occurrence stays of each connected group.
 """
 
 from __future__ import annotations
 
-from itertools import combinations
+from math import log2
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwise.llm.shared import connected_components, stored
 
-#: A signature has three lanes of 21 bits, whose counters share one long while it is summed.
-LANE = 21
-#: Signatures that differ in up to MOST_BITS of their bits agree in BLOCKS - MOST_BITS blocks.
-MOST_BITS, BLOCKS = 3, 4
+#: From this similarity on, matching lines always share a pair of neighbouring words; below, only words.
+PAIRS_FROM = 0.7
+#: So many of the most frequent letters of ``word_letters`` are told apart by frequency.
+COMMON = 4096
 
 
 def words_of(line: Column) -> Column:
@@ -34,85 +35,113 @@ def word_letters(line: Column) -> Column:
     return F.decode(F.unhex(F.array_join(F.transform(words, code), "")), "UTF-16BE")
 
 
-def signed_lines(docs: DataFrame) -> DataFrame:
-    """``id``, ``line_no`` (from 0), ``line`` (hash of its normal form) and ``signature`` of each line that has words.
+def worded_lines(docs: DataFrame) -> DataFrame:
+    """``id``, ``line_no`` (from 0), ``line`` (hash of its normal form) and ``letters`` of each line that has words."""
+    lines = docs.select("id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    words = F.filter(words_of(F.col("line")), lambda word: word != "")
+    lines = lines.select("id", "line_no", F.xxhash64(words).alias("line"), word_letters(F.col("line")).alias("letters"))
+    return lines.where("letters != ''")
+
+
+def common_letters(lines: DataFrame) -> tuple[str, str]:
+    """The most frequent letters in a sixteenth of ``lines``, and for each a character that is higher the more frequent it is.
 
-    A signature has the bits that more than half of the hashes of the line's
-    distinct words have: common words, repeated, would make all long lines alike.
+    They only decide which words are looked at first, so that a part of the lines is enough.
     """
-    lines = docs.select("id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    # words are hashed at once: numbers are cheaper than texts to compare and to pass on
-    hashes = F.array_remove(F.transform(words_of(F.col("line")), lambda word: F.xxhash64(word)), F.xxhash64(F.lit("")))
-    lines = lines.select("id", "line_no", hashes.alias("hashes"))
-    words = lines.select("id", "line_no", F.xxhash64("hashes").alias("line"), F.explode(F.array_distinct("hashes")).alias("hash"))
-    lanes = 1 | 1 << LANE | 1 << 2 * LANE
-    sums = [F.sum(F.expr(f"shiftrightunsigned(hash, {bit}) & {lanes}L")).alias(f"sum_{bit}") for bit in range(LANE)]
-    counts = words.groupBy("id", "line_no", "line").agg(F.count("*").alias("count"), *sums)
-    # what is added brings a lane's top bit up just where the lane holds more than half of the count
-    top = 1 << (LANE - 1)
-    counts = counts.withColumn("add", F.expr(f"({top - 1} - count div 2) * {lanes}L"))
-    bits = [f"shiftright((sum_{bit} + add) & {lanes * top}L, {LANE - 1 - bit})" for bit in range(LANE)]
-    return counts.select("id", "line_no", "line", F.expr(" | ".join(bits)).alias("signature"))
-
-
-def close_signatures(distinct: DataFrame) -> DataFrame:
-    """Pairs (a, b), a < b, of the column ``signature`` that differ in MOST_BITS or fewer, each once."""
-    edges = [3 * LANE * k // BLOCKS for k in range(BLOCKS + 1)]
-    masks = [(1 << high) - (1 << low) for low, high in zip(edges, edges[1:])]
-    choices = [sum(choice) for choice in combinations(masks, BLOCKS - MOST_BITS)]
-    keys = distinct.select("signature", F.posexplode(F.array(*[F.expr(f"signature & {mask}L") for mask in choices])).alias("choice", "blocks"))
-    a, b = keys.alias("a"), keys.alias("b")
-    differing = F.col("a.signature").bitwiseXOR(F.col("b.signature"))
-    first = F.lit(len(choices))
-    for number, mask in reversed(list(enumerate(choices))):
-        first = F.when(differing.bitwiseAND(F.lit(mask)) == 0, number).otherwise(first)
-    same = (F.col("a.choice") == F.col("b.choice")) & (F.col("a.blocks") == F.col("b.blocks"))
-    near = (F.col("a.signature") < F.col("b.signature")) & (F.bit_count(differing) <= MOST_BITS)
-    # a pair may agree in several choices of blocks and counts at the first
-    return a.join(b, same & near & (F.col("a.choice") == first)).select(F.col("a.signature").alias("a"), F.col("b.signature").alias("b"))
+    letters = lines.where("pmod(line, 16) = 0").select(F.explode(F.split("letters", "")).alias("letter"))
+    counts = letters.groupBy("letter").count().orderBy(F.desc("count"), "letter").limit(COMMON).collect()
+    least = counts[-1]["count"] if counts else 1
+    return "".join(row.letter for row in counts), "".join(chr(0x100 + min(100, round(4 * log2(row["count"] / least)))) for row in counts)
+
+
+def rarest_keys(lines: DataFrame, similarity: float) -> DataFrame:
+    """``key``, ``line`` and ``size`` (in words), so that any two lines that match have a key in common.
+
+    Of a line of n words, a match lacks at most ``most`` = (1 - similarity) * n words, or
+    twice as many pairs of words, and one more pair if it is longer.  Keys have one order for all
+    lines.  If each line gives more of its first keys than a match can lack, the two share one.
+    """
+    common, ranks = common_letters(lines)
+    letters = F.split("letters", "")
+    ranked = F.split(F.translate("letters", common, ranks), "") if common else letters
+    # a word is its letter, with its rank of frequency (0 for rare ones) in the upper half
+    rank = lambda letter: F.when(F.ascii(letter) < 0x1000, F.ascii(letter) - 0xFF).otherwise(0).cast("long")
+    words = F.zip_with(letters, ranked, lambda letter, high: F.shiftleft(rank(high), 32) + F.ascii(letter))
+    lines = lines.select("line", F.length("letters").alias("size"), words.alias("words"))
+    key = lambda ranks, *words: F.shiftleft(ranks, 55).bitwiseOR(F.xxhash64(*words).bitwiseAND(F.lit((1 << 55) - 1)))
+    if similarity >= PAIRS_FROM:
+        firsts, seconds = F.slice("words", 1, F.greatest(F.col("size") - 1, F.lit(0))), F.slice("words", 2, F.col("size"))
+        keys, lacking = F.zip_with(firsts, seconds, lambda a, b: key(F.shiftright(a, 32) + F.shiftright(b, 32), a, b)), 2
+    else:
+        keys, lacking = F.transform("words", lambda a: key(F.shiftright(a, 32), a)), 1
+    most = most_edits(F.col("size"), similarity)
+    keys = F.slice(F.sort_array(F.array_distinct(keys)), 1, lacking * (most + 1))
+    return lines.select(F.explode(keys).alias("key"), "line", "size")
+
+
+def most_edits(size: Column, similarity: float) -> Column:
+    """How many words may differ between two lines, the longer of which has ``size`` words."""
+    return F.floor((1 - similarity) * size + 1e-9).cast("int")
+
+
+def matching(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
+    """The ``pairs`` (a, b) of ``lines`` that are similar enough."""
+    ends = lines.select("line", "letters")
+    pairs = pairs.join(ends.toDF("a", "letters_a"), "a").join(ends.toDF("b", "letters_b"), "b")
+    most = most_edits(F.greatest(F.length("letters_a"), F.length("letters_b")), similarity)
+    return pairs.where(F.call_function("levenshtein", "letters_a", "letters_b", most) >= 0).select("a", "b")
+
+
+def similar_lines(lines: DataFrame, similarity: float) -> DataFrame:
+    """Links (a, b) that connect all of the different ``lines`` (line, letters) that matches connect.
+
+    Lines with a common key are first compared with the least of them.  That connects
+    large groups of near copies, and only lines that are still apart are compared in pairs.
+    """
+    alike = Window.partitionBy("key")
+    keys = rarest_keys(lines, similarity).withColumn("head", F.min("line").over(alike)).withColumn("last", F.max("line").over(alike))
+    keys = stored(keys.where("head < last").drop("last"), "line-keys")
+    sizes = lines.select(F.col("line").alias("head"), F.length("letters").alias("head_size"))
+
+    def near(a: str, b: str) -> Column:
+        # lines of the same few words are told apart by their hash alone
+        most = most_edits(F.greatest(a, b), similarity)
+        return (most > 0) & (F.abs(F.col(a) - F.col(b)) <= most)
+
+    pairs = keys.where("line != head").select("head", "line", "size").distinct().join(sizes, "head").where(near("size", "head_size"))
+    links = stored(matching(pairs.select(F.col("head").alias("a"), F.col("line").alias("b")), lines, similarity), "head-links")
+
+    groups = connected_components(links).withColumnRenamed("node", "line")
+    rest = keys.where("line != head").join(groups, "line", "left").select("key", "line", "size", F.coalesce("component", "line").alias("component"))
+    rest = rest.withColumn("least", F.min("component").over(alike)).withColumn("most", F.max("component").over(alike))
+    rest = stored(rest.where("least < most").drop("least", "most"), "lines-apart")
+    a, b = rest.toDF("key", "a", "size_a", "component_a"), rest.toDF("key", "b", "size_b", "component_b")
+    pairs = a.join(b, "key").where("a < b AND component_a != component_b").where(near("size_a", "size_b"))
+    pairs = stored(pairs.select("a", "b").distinct(), "line-pairs")
+    return links.union(matching(pairs, lines, similarity))
 
 
 def repeated_lines(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col``, ``n_lines`` and ``removed_lines`` (numbers from 0, in order) of every row.
 
-    Lines match when their normal forms are equal, or when their signatures are
-    close and one normal form becomes the other by changing, adding or leaving out
-    at most one minus ``similarity`` of the longer one's words.  Of all lines connected by matches
+    Lines match when their normal forms are equal, or when one normal form becomes
+    the other by changing, adding or leaving out at most one minus ``similarity`` of
+    the longer one's words.  Of all lines connected by matches
     the first stays, in the document of smallest id.  Lines without letters or
     digits always stay; null texts have no lines.  Rows that repeat an id share
     their removed lines, and an empty table gives an empty result.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    places = stored(signed_lines(rows), "lines")
+    places = stored(worded_lines(rows), "lines")
     place = F.struct("id", "line_no")
-    distinct = places.groupBy("line", "signature").agg(F.min(place).alias("first"), F.count("*").alias("copies"))
+    distinct = places.groupBy("line").agg(F.min(place).alias("first"), F.count("*").alias("copies"), F.first("letters").alias("letters"))
     distinct = stored(distinct, "distinct-lines")
+    linked = connected_components(similar_lines(distinct.select("line", "letters"), similarity))
 
-    # each signature stands for its first line, with which others of equal signature are compared too
-    heads = distinct.groupBy("signature").agg(F.min_by("line", "first").alias("head"), F.count("*").alias("lines"))
-    heads = stored(heads, "signatures")
-    close = close_signatures(heads.select("signature"))
-    ends = heads.select("signature", "head")
-    close = close.join(ends.toDF("a", "line_a"), "a").join(ends.toDF("b", "line_b"), "b").select("line_a", "line_b")
-    equal = distinct.join(heads.where("lines > 1"), "signature").where("line != head").select(F.col("head").alias("line_a"), F.col("line").alias("line_b"))
-    pairs = stored(close.union(equal), "line-pairs")
-
-    # only lines of some pair need their words again
-    wanted = pairs.select(F.explode(F.array("line_a", "line_b")).alias("line")).distinct()
-    wanted = distinct.join(wanted, "line").select("line", "first.id", "first.line_no")
-    wanted = wanted.groupBy("id").agg(F.collect_list(F.struct("line_no", "line")).alias("wanted"))
-    texts = rows.join(wanted, "id").select(F.split("text", "\n").alias("lines"), F.explode("wanted").alias("want"))
-    texts = stored(texts.select("want.line", word_letters(F.get("lines", F.col("want.line_no"))).alias("words")), "line-words")
-    pairs = pairs.join(texts.toDF("line_a", "words_a"), "line_a").join(texts.toDF("line_b", "words_b"), "line_b")
-    most = F.expr(f"CAST(floor({1 - similarity!r}D * greatest(length(words_a), length(words_b)) + 1e-9) AS int)")
-    edits = F.call_function("levenshtein", "words_a", "words_b", most)
-    links = pairs.where(F.abs(F.length("words_a") - F.length("words_b")) <= most).where(edits >= 0)
-    linked = connected_components(links.select(F.col("line_a").alias("a"), F.col("line_b").alias("b")))
-
-    groups = distinct.join(linked.withColumnRenamed("node", "line"), "line", "left").withColumn("component", F.coalesce("component", "line"))
+    groups = distinct.drop("letters").join(linked.withColumnRenamed("node", "line"), "line", "left").withColumn("component", F.coalesce("component", "line"))
     firsts = groups.groupBy("component").agg(F.min("first").alias("kept"), F.sum("copies").alias("copies")).where("copies > 1")
     repeated = stored(groups.join(firsts.drop("copies"), "component").select("line", "kept"), "repeated-lines")
-    removed = places.join(repeated, "line").where(place != F.col("kept"))
+    removed = places.drop("letters").join(repeated, "line").where(place != F.col("kept"))
     removed = stored(removed.groupBy("id").agg(F.sort_array(F.collect_set("line_no")).alias("removed_lines")), "removed-lines")
     counted = rows.select("id", F.coalesce(F.size(F.split("text", "\n")), F.lit(0)).alias("n_lines"))
     counted = counted.withColumn("n_lines", F.greatest("n_lines", F.lit(0)))

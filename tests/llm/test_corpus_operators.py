@@ -193,6 +193,40 @@ def test_repeated_and_nearly_repeated_lines_stay_once(spark):
     assert left[1] == f"--\nnew {prose(9, 9)}" and left[2] is None and left[4] == ""
 
 
+def word_edits(a, b):
+    """Words to change, add or leave out to turn ``a`` into ``b``."""
+    row = list(range(len(b) + 1))
+    for i, word in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, other in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (word != other))
+    return row[-1]
+
+
+@pytest.mark.parametrize("similarity", [0.8, 0.5])
+def test_reworded_lines_of_all_lengths_are_found(spark, similarity):
+    rng = random.Random(11)
+    common = prose(12, 12).split()
+    lines = []
+    for size in [1, 2, 3, 4, 5, 6, 9, 10, 11, 14, 15, 20, 50, 100] * 2:
+        base = [rng.choice(common) if rng.random() < 0.4 else word for word in prose(rng.random(), size).split()]
+        lines.append(base)
+        for share in (1 - similarity, 1 - similarity, 1.3 * (1 - similarity)):
+            line = list(base)
+            for _ in range(int(share * size + 1e-9)):
+                at, kind = rng.randrange(len(line)), rng.randrange(4)
+                line[at : at + 1] = [[], [line[at], rng.choice(common)], ["new"], ["newer"]][kind] or ([] if len(line) > 1 else line)
+            lines.append(line)
+    group = list(range(len(lines)))
+    for b in range(len(lines)):
+        for a in range(b):
+            if word_edits(lines[a], lines[b]) <= int((1 - similarity) * max(len(lines[a]), len(lines[b])) + 1e-9):
+                old, new = sorted((group[a], group[b]), reverse=True)
+                group = [new if x == old else x for x in group]
+    got = {r.doc_id: r.removed_lines for r in repeated_lines(table(spark, map(" ".join, lines)), similarity).collect()}
+    assert got == {k: [] if group[k] == k else [0] for k in range(len(lines))}
+
+
 def test_url_rules(spark):
     rules = [("org", "/", "allow"), ("b.org", "/x", "block"), ("com", "/de/", "block")]
     urls = ["http://a.org/x", "https://B.org/xy?q=/", "http://c.b.org/y", "http://ab.org/x", "http://d.com/de/1#t", "http://d.com/de", "http://org", "nothing", None, "", "://com/de/"]
