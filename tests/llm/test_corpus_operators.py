@@ -227,6 +227,13 @@ def test_reworded_lines_of_all_lengths_are_found(spark, similarity):
     assert got == {k: [] if group[k] == k else [0] for k in range(len(lines))}
 
 
+def test_near_copies_are_found_beside_a_reordering_of_their_words(spark):
+    words = prose(13, 20).split()
+    lines = [words[::-1], words, [words[1], words[0], *words[2:]]]
+    rows = {r.doc_id: r.removed_lines for r in repeated_lines(table(spark, map(" ".join, lines))).collect()}
+    assert rows == {0: [], 1: [], 2: [0]}
+
+
 def test_url_rules(spark):
     rules = [("org", "/", "allow"), ("b.org", "/x", "block"), ("com", "/de/", "block")]
     urls = ["http://a.org/x", "https://B.org/xy?q=/", "http://c.b.org/y", "http://ab.org/x", "http://d.com/de/1#t", "http://d.com/de", "http://org", "nothing", None, "", "://com/de/"]
