@@ -22,10 +22,8 @@ from pitwise.llm.shared import batches
 SENTENCE = re.compile(r"[^.!?\n]+")
 WORD = re.compile(r"\w+")
 
-#: Log-odds that a sentence without telling words is toxic, one in 100,000: thousands of them leave a document clean.
+#: Log-odds from which telling words raise a sentence, one in 100,000.  Sentences without such words are clean, however many.
 PLAIN_LOG_ODDS = float(np.log(1e-5))
-#: The same as the logarithm of the chance that such a sentence is clean.
-PLAIN = -float(np.log1p(np.exp(PLAIN_LOG_ODDS)))
 
 
 def features(word: str) -> list[str]:
@@ -90,10 +88,12 @@ class SentenceScorer:
                 self.telling[word] = held
         self.seen |= words
         if words.isdisjoint(self.telling):
-            return -float(np.expm1(len(SENTENCE.findall(text)) * PLAIN)), []
+            return 0.0, []
         clean, spans = 0.0, []
         for match in SENTENCE.finditer(text):
             held = {f for word in WORD.findall(match[0].lower()) for f in self.telling.get(word, ())}
+            if not held:
+                continue
             odds = min(PLAIN_LOG_ODDS + sum(self.weights[f] for f in sorted(held)), 30.0)
             clean -= float(np.logaddexp(0.0, odds))
             if odds >= 0:

@@ -18,7 +18,7 @@ from pitwise.llm.shared import connected_components
 from pitwise.llm.simhash_dedup import close_fingerprints, drop_near_duplicates, near_duplicate_groups
 from pitwise.llm.substring_dedup import drop_repeated_passages
 from pitwise.llm.token_counts import count_tokens
-from pitwise.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
+from pitwise.llm.toxicity import SentenceScorer, drop_toxic, fit_toxicity, score_toxicity
 from pitwise.llm.url_filter import judge_urls
 
 SCHEMA = "doc_id long, text string, source string, size long, id string"
@@ -164,6 +164,15 @@ def test_toxic_sentences_are_learnt_from_document_labels(spark):
     assert fit_toxicity(docs, labels.where("toxic = 0")) == {}
 
 
+def test_length_alone_makes_no_text_toxic():
+    # a made-up insult and a made-up faint one
+    scorer = SentenceScorer({"zonkhead$": 14.0, "meh$": 1.0})
+    numbers = "12.5\n" * 100_000
+    assert scorer.score(numbers) == (0, [])
+    assert scorer.score("meh. " + numbers)[0] < 1e-4
+    assert scorer.score(numbers + "zonkhead")[0] > 0.7
+
+
 def test_passages_of_earlier_documents_are_removed(spark, texts):
     rng = random.Random(9)
     shared = [prose(50 + k, 30).split() for k in range(4)]
