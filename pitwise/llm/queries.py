@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwise.llm.exact_dedup import exact_duplicates
+from pitwise.llm.exact_search import exact_nearest, whole_numbers
 from pitwise.llm.line_dedup import repeated_lines
 from pitwise.llm.mixing import mix_plan
 from pitwise.llm.neighbours import nearest_neighbours
 from pitwise.llm.packing import pack_documents
+from pitwise.llm.ranked_search import best_documents
 from pitwise.llm.simhash_dedup import near_duplicate_groups
 from pitwise.llm.token_counts import count_tokens
 from pitwise.llm.substring_dedup import drop_repeated_passages
@@ -108,3 +110,14 @@ def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
 def line_repeats(spark: SparkSession, tables: str) -> DataFrame:
     """Lines of every document that repeat, or nearly repeat, an earlier line."""
     return repeated_lines(_documents(spark, tables), similarity=0.8)
+
+
+def best_matches(spark: SparkSession, tables: str) -> DataFrame:
+    """The 5 nearest vectors, exactly, of every fiftieth vector, by whole-number components."""
+    vectors = spark.read.parquet(f"{tables}/embeddings.parquet").withColumn("vector", whole_numbers("embedding", 256))
+    return exact_nearest(vectors, F.col("vec_id") % 50 == 0, k=5)
+
+
+def benchmark_matches(spark: SparkSession, tables: str) -> DataFrame:
+    """The 50 documents that match the text of each benchmark item best."""
+    return best_documents(_documents(spark, tables), spark.read.parquet(f"{tables}/benchmark.parquet"), k=50)
