@@ -1,16 +1,9 @@
-"""Model fitting and scoring with ``pyspark.ml``.
-
-Logistic regression: unpenalised maximum likelihood with an intercept, fitted
+"""Logistic regression with ``pyspark.ml``: unpenalised maximum likelihood with an intercept, fitted
 by iteratively reweighted least squares (``GeneralizedLinearRegression``,
 binomial family, logit link).  Each iteration is one distributed pass that sums
 the small normal-equation matrix, so the cost grows with rows, not with the
 number of tasks.  Scores are computed from the fitted coefficients as a plain
 column expression, which keeps scoring inside whole-stage code generation.
-
-Random forest: ``RandomForestClassifier`` on level indices marked as
-categories.  Spark's forest averages leaf class distributions; the vote of each
-tree (its majority class) is recovered from the fitted trees and counted per
-row, as a majority-vote forest does.
 """
 
 from __future__ import annotations
@@ -19,20 +12,16 @@ import json
 import math
 from dataclasses import dataclass, field
 
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwise.session import path_exists
 from pitwise.operators.encoding import (
     Encoding,
     complete_rows,
     design_array,
     fit_encoding,
-    index_columns,
     indicator_columns,
     level_rates,
 )
@@ -200,128 +189,3 @@ def fit_logistic(train: DataFrame, encoding: Encoding, label: str, max_iter: int
         return LogisticModel(fit_enc, glr.fit(data), separated)
     finally:
         rows.unpersist()
-
-
-# ---------------------------------------------------------------- forests
-
-
-@dataclass
-class ForestModel:
-    """A fitted forest with its encoding and the class each leaf votes for."""
-
-    encoding: Encoding
-    forest: RandomForestClassificationModel
-    path: str
-    _vote_forest: RandomForestClassificationModel | None = field(default=None, repr=False)
-
-    @property
-    def num_trees(self) -> int:
-        return int(self.forest.getNumTrees)
-
-    def assembler(self) -> VectorAssembler:
-        cols = [f"{p.name}_idx" for p in self.encoding.categorical] + [p.name for p in self.encoding.numeric]
-        return VectorAssembler(inputCols=cols, outputCol="_features", handleInvalid="keep")
-
-    def vectorize(self, df: DataFrame, keep: list[str]) -> DataFrame:
-        """Level indices with category metadata plus numerics, as a feature vector."""
-        indexed = df.select(*keep, *index_columns(self.encoding), *[F.col(p.name).cast("double") for p in self.encoding.numeric])
-        return self.assembler().transform(indexed).select(*keep, "_features")
-
-    def vote_forest(self, spark: SparkSession) -> RandomForestClassificationModel:
-        """The same trees with every leaf's class counts made one-hot on its vote.
-
-        A forest scores a row by adding, over trees, the normalised class
-        counts of the leaf the row reaches.  With one-hot counts that sum is
-        the number of trees voting for each class, so the raw prediction of
-        this forest is an exact vote count.  Built once from the saved model
-        (same structure and splits; only leaf statistics change) and stored
-        beside it.
-        """
-        if self._vote_forest is not None:
-            return self._vote_forest
-        target = f"{self.path}/vote_forest"
-        if not path_exists(spark, f"{target}/data/_SUCCESS"):
-            source = f"{self.path}/forest"
-            spark.read.text(f"{source}/metadata").coalesce(1).write.mode("overwrite").text(f"{target}/metadata")
-            spark.read.parquet(f"{source}/treesMetadata").write.mode("overwrite").parquet(f"{target}/treesMetadata")
-            nodes = spark.read.parquet(f"{source}/data")
-            vote = F.col("nodeData.prediction")
-            one_hot = F.array(F.lit(1.0) - vote, vote)
-            leaf = F.col("nodeData.leftChild") == -1
-            stats = F.when(leaf, one_hot).otherwise(F.col("nodeData.impurityStats"))
-            nodes.withColumn("nodeData", F.col("nodeData").withField("impurityStats", stats)).write.mode("overwrite").parquet(
-                f"{target}/data"
-            )
-        self._vote_forest = RandomForestClassificationModel.load(target)
-        return self._vote_forest
-
-    def votes(self, spark: SparkSession, df: DataFrame, keep: list[str]) -> DataFrame:
-        """Per row: ``votes``, the number of trees whose leaf predicts class 1.
-
-        One pass of the forest's own scoring over the rows, with the vote
-        forest's raw prediction as the count; no explode, join or shuffle.
-        """
-        vec = self.vectorize(spread(df.where(complete_rows(self.encoding))), keep)
-        scorer = self.vote_forest(spark).setRawPredictionCol("_raw").setProbabilityCol("").setPredictionCol("")
-        raw = scorer.transform(vec)
-        return raw.select(*keep, F.round(vector_to_array("_raw")[1]).cast("bigint").alias("votes"))
-
-    def save_encoding(self, spark: SparkSession) -> None:
-        self.encoding.save(spark, f"{self.path}/encoding")
-
-    @staticmethod
-    def load(spark: SparkSession, path: str) -> "ForestModel":
-        return ForestModel(Encoding.load(spark, f"{path}/encoding"), RandomForestClassificationModel.load(f"{path}/forest"), path)
-
-
-def fit_forest(
-    spark: SparkSession,
-    train: DataFrame,
-    encoding: Encoding,
-    label: str,
-    path: str,
-    num_trees: int = 500,
-    max_depth: int = 30,
-    seed: int = 42,
-    candidates: int | None = None,
-) -> ForestModel:
-    """Grow a classification forest and save it with its encoding under ``path``.
-
-    Bootstrap samples as large as the training rows, Gini splits, and
-    ``floor(sqrt(p))`` candidate predictors per node unless ``candidates`` is
-    given; trees grow until pure, a single row, or ``max_depth`` (Spark's
-    limit is 30).  Categorical predictors are unordered categories.  Incomplete
-    rows are an error.
-    """
-    if train.where(~complete_rows(encoding)).limit(1).count():
-        raise ValueError("forest training rows must have every predictor")
-    p = len(encoding.predictors)
-    mtry = candidates or max(1, math.isqrt(p))
-    max_levels = max([len(v) for v in encoding.levels.values()] + [2])
-    model = ForestModel(encoding, None, path)
-    data = model.vectorize(spread(train).withColumn("_label", F.col(label).cast("double")), ["_label"])
-    rf = RandomForestClassifier(
-        featuresCol="_features",
-        labelCol="_label",
-        numTrees=num_trees,
-        maxDepth=max_depth,
-        maxBins=max(32, max_levels),
-        minInstancesPerNode=1,
-        minInfoGain=0.0,
-        impurity="gini",
-        featureSubsetStrategy=str(mtry),
-        bootstrap=True,
-        subsamplingRate=1.0,
-        seed=seed,
-        cacheNodeIds=True,
-        maxMemoryInMB=2048,
-    )
-    data = data.persist()
-    try:
-        fitted = rf.fit(data)
-    finally:
-        data.unpersist()
-    fitted.write().overwrite().save(f"{path}/forest")
-    model = ForestModel(encoding, fitted, path)
-    model.save_encoding(spark)
-    return model

@@ -17,7 +17,8 @@ from pitwise.functions.flags import apply_threshold, class_indicator
 from pitwise.operators.encoding import Encoding, Predictor, complete_rows, fit_encoding, level_rates
 from pitwise.operators.evaluation import compare_models, cutoff_counts, exact_auc, roc_at_cutoffs, with_rates
 from pitwise.operators.joins import align_predictions
-from pitwise.operators.models import ForestModel, LogisticModel, fit_forest, fit_logistic
+from pitwise.operators.forest import MOST_ROWS, ForestModel, fit_forest
+from pitwise.operators.models import LogisticModel, fit_logistic
 from pitwise.operators.sampling import sample_fraction, split_dataset
 from pitwise.plans.artifacts import artifact_path, stored_table
 from pitwise.plans.call_features import LABEL_DERIVED
@@ -29,7 +30,6 @@ KEY = "call_id"
 SEED = 42
 THRESHOLD = 0.6
 FOREST_TREES = 500
-FOREST_DEPTH = 30  # the deepest tree Spark grows; deeper nodes stay leaves
 # Class cutoffs (class 0, class 1) suggested for the forest's vote shares.
 FOREST_CLASS_CUTOFFS = (0.7, 0.3)
 
@@ -59,7 +59,7 @@ def _logistic_settings() -> str:
 
 
 def _forest_settings() -> str:
-    return f"seed={SEED},trees={FOREST_TREES},depth={FOREST_DEPTH}"
+    return f"seed={SEED},trees={FOREST_TREES},rows={MOST_ROWS},exact"
 
 
 def _inputs(base: str) -> list[str]:
@@ -134,7 +134,7 @@ def forest_model(spark: SparkSession, base: str, reference: bool = False) -> For
     rows = split_rows(spark, base, reference)
     enc = encoding_for(spark, base, reference)
     train = rows.where(F.col("split") == "train")
-    model = fit_forest(spark, train, enc, LABEL, path, FOREST_TREES, FOREST_DEPTH, SEED)
+    model = fit_forest(spark, train, enc, LABEL, path, FOREST_TREES, SEED)
     _mark_complete(spark, path, "forest")
     return _remember(spark, path, model)
 
@@ -263,11 +263,7 @@ def score_new_calls(spark: SparkSession, base: str) -> DataFrame:
 
 def fit_forest_job(spark: SparkSession, base: str) -> DataFrame:
     """Grow (once) and save the 500-tree forest; returns one row per tree."""
-    model = forest_model(spark, base)
-    weights = model.forest.treeWeights
-    nodes = [t.numNodes for t in model.forest.trees]
-    rows = [(i, int(n), float(w)) for i, (n, w) in enumerate(zip(nodes, weights))]
-    return spark.createDataFrame(rows, "tree int, nodes int, weight double")
+    return forest_model(spark, base).trees(spark).select("tree", "nodes")
 
 
 def forest_votes(spark: SparkSession, base: str, reference: bool = False) -> DataFrame:

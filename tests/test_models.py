@@ -1,4 +1,4 @@
-"""Level lists, design rows, the logistic fit and the forest's vote counting."""
+"""Level lists, design rows, the logistic fit and a forest on a simple table."""
 
 from __future__ import annotations
 
@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from pitwise.operators.encoding import Encoding, Predictor, collect_levels, design_array, fit_encoding, level_rates
-from pitwise.operators.models import fit_forest, fit_logistic
+from pitwise.operators.forest import fit_forest
+from pitwise.operators.models import fit_logistic
 
 
 def test_level_order(spark):
@@ -81,21 +82,6 @@ def test_unseen_level_scores_as_baseline_and_null_gives_null(spark):
     assert got[2] is None and got[3] is None
 
 
-def test_forest_votes_equal_per_tree_predictions(spark):
-    df = _synthetic(spark, n=800)
-    enc = fit_encoding(df, df, PREDS)
-    path = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    model = fit_forest(spark, df, enc, "y", path, num_trees=7, max_depth=10, seed=3)
-    votes = {r.id: r.votes for r in model.votes(spark, df, ["id"]).collect()}
-    vec = model.vectorize(df, ["id"])
-    per_tree = {}
-    for tree in model.forest.trees:
-        for r in tree.transform(vec).select("id", "prediction").collect():
-            per_tree[r.id] = per_tree.get(r.id, 0) + int(r.prediction)
-    assert votes == per_tree
-    assert all(0 <= v <= 7 for v in votes.values())
-
-
 def test_forest_learns_a_separable_table(spark):
     rows = [(i, int(i % 4 == 0), "yes" if i % 4 == 0 else "no", float(i % 7)) for i in range(400)]
     df = spark.createDataFrame(rows, "id long, y int, src string, x double")
