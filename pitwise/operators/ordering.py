@@ -40,27 +40,32 @@ def running_totals(
     sums: Sequence[str],
     prefix: str = "cum_",
     descending_buckets: bool = False,
+    maxima: Sequence[str] = (),
 ) -> DataFrame:
-    """Inclusive running sums of ``sums`` in ``order`` within each group.
+    """Inclusive running sums of ``sums``, and greatest values of ``maxima``, in ``order`` within each group.
 
     ``bucket`` must be order-preserving: ascending bucket values (descending
     with ``descending_buckets``) cover consecutive ranges of ``order``.  Adds
     ``<prefix><col>`` per summed column; the running sums are exact.
     """
     group_cols = list(group_cols)
-    totals = df.groupBy(*group_cols, bucket).agg(*[F.sum(c).alias(f"_tot_{c}") for c in sums])
+    totals = df.groupBy(*group_cols, bucket).agg(
+        *[F.sum(c).alias(f"_tot_{c}") for c in sums], *[F.max(c).alias(f"_tot_{c}") for c in maxima]
+    )
     bucket_order = F.col(bucket).desc() if descending_buckets else F.col(bucket).asc()
     before = Window.partitionBy(*group_cols).orderBy(bucket_order).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         *group_cols,
         bucket,
         *[F.coalesce(F.sum(f"_tot_{c}").over(before), F.lit(0)).alias(f"_off_{c}") for c in sums],
+        *[F.max(f"_tot_{c}").over(before).alias(f"_off_{c}") for c in maxima],
     )
     within = Window.partitionBy(*group_cols, bucket).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     joined = df.join(offsets, on=[*group_cols, bucket], how="inner")
     return joined.select(
         *df.columns,
         *[(F.col(f"_off_{c}") + F.sum(c).over(within)).alias(f"{prefix}{c}") for c in sums],
+        *[F.greatest(f"_off_{c}", F.max(c).over(within)).alias(f"{prefix}{c}") for c in maxima],
     )
 
 

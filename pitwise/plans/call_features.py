@@ -116,20 +116,20 @@ def with_point_in_time(df: DataFrame) -> DataFrame:
     )
 
 
-def prepared_calls(calls: DataFrame) -> DataFrame:
+def prepared_calls(calls: DataFrame, *extra: str) -> DataFrame:
     """Current records with outcome columns dropped, instants and ``bad_columns``.
 
     Outcome columns (``touches_to_resolve`` and ``*complete``) are removed
-    before any feature is formed, and only the feature inputs travel through
-    the shuffle.
+    before any feature is formed, and only the feature inputs (and ``extra``
+    columns) travel through the shuffle.
     """
-    known = drop_outcomes(calls).select(*FEATURE_INPUTS)
+    known = drop_outcomes(calls).select(*FEATURE_INPUTS, *extra)
     return with_call_instants(current_records(known))
 
 
-def good_calls(calls: DataFrame) -> DataFrame:
-    """Prepared current records that are not bad, with point-in-time columns."""
-    prepared = prepared_calls(calls)
+def good_calls(calls: DataFrame, *extra: str) -> DataFrame:
+    """Prepared current records that are not bad, with point-in-time and ``extra`` columns."""
+    prepared = prepared_calls(calls, *extra)
     return with_point_in_time(prepared.where(F.size("bad_columns") == 0))
 
 
