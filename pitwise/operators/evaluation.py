@@ -185,6 +185,40 @@ def exact_auc(df: DataFrame, score: str, label: str, group_cols: Sequence[str] =
     return out.drop(_ONE_GROUP) if not group_cols else out
 
 
+def auc_differences(pairs: DataFrame, score_a: str, score_b: str, label: str, group_cols: Sequence[str], normal: float = 1.959964) -> DataFrame:
+    """Per group: AUC of two scores on the same rows, their difference and its 95% confidence interval.
+
+    A row's placement is the share of rows of the other class that a score puts on the right
+    side of it, ties counting one half.  The AUC is their mean, and since both scores see the
+    same rows, the spread of the placements' differences gives the standard error (DeLong).
+    Placements come from one cumulative count over the distinct scores, not from pairs of rows.
+    """
+    g = [*group_cols, "_side"]
+    sides = F.explode(F.array(*[F.struct(F.lit(side).alias("_side"), F.col(c).alias("_score")) for side, c in (("a", score_a), ("b", score_b))]))
+    rows = pairs.select(*group_cols, label, sides.alias("_s")).select(*group_cols, label, "_s.*")
+    ranked, _ = _ranked_scores(rows, "_score", label, g, fail=False)
+    of_positive = (F.col("N") - F.col("fp") + F.col("neg") / 2) / F.col("N")
+    of_negative = (F.col("tp") - F.col("pos") / 2) / F.col("P")
+    placed = written(ranked.select(*g, "score", "P", "N", of_positive.alias("_1"), of_negative.alias("_0")), "placements")
+    for side, c in (("a", score_a), ("b", score_b)):
+        own = placed.where(F.col("_side") == side).select(*group_cols, F.col("score").alias(c), F.struct("P", "N", "_1", "_0").alias(f"_{side}"))
+        pairs = pairs.join(own, [*group_cols, c])
+    place = lambda side: F.when(F.col(label) == 1, F.col(f"_{side}._1")).otherwise(F.col(f"_{side}._0"))
+    pairs = pairs.select(*group_cols, label, F.col("_a.P").alias("positives"), F.col("_a.N").alias("negatives"), place("a").alias("_pa"), place("b").alias("_pb"))
+    of_class = lambda value, cls: F.when(F.col(label) == cls, value)
+    difference = F.col("_pa") - F.col("_pb")
+    found = pairs.groupBy(*group_cols, "positives", "negatives").agg(
+        F.avg(of_class(F.col("_pa"), 1)).alias("auc_a"), F.avg(of_class(F.col("_pb"), 1)).alias("auc_b"),
+        F.sqrt(F.var_samp(of_class(difference, 1)) / F.col("positives") + F.var_samp(of_class(difference, 0)) / F.col("negatives")).alias("standard_error"),
+    )
+    difference = F.col("auc_a") - F.col("auc_b")
+    reach = F.col("standard_error") * normal
+    return found.select(
+        *group_cols, "positives", "negatives", "auc_a", "auc_b", difference.alias("difference"), "standard_error",
+        (difference - reach).alias("low"), (difference + reach).alias("high"),
+    )
+
+
 def binned_auc(df: DataFrame, score: str, label: str, group_cols: Sequence[str] = (), num_bins: int = 1000,
                accuracy: int = 10_000, fail_on_one_class: bool = False) -> DataFrame:
     """Approximate AUC from score quantile bins, for very large score logs.

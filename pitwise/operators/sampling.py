@@ -12,10 +12,10 @@ from __future__ import annotations
 
 from decimal import ROUND_HALF_EVEN, Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitwise.operators.ordering import hash_rank
+from pitwise.operators.ordering import HASH_BUCKET_DIGITS, hash_rank, running_totals, seeded_hash
 
 
 def exact_count(n: int, fraction: float) -> int:
@@ -56,3 +56,22 @@ def split_dataset(
         .otherwise(F.lit("validate"))
     )
     return hash_rank(df, key, seed).withColumn(split_col, label).drop("_rank")
+
+
+def split_groups(df: DataFrame, group: Column, train: float = 0.6, test_of_rest: float = 0.75, seed: int = 42) -> DataFrame:
+    """Add a ``split`` column that keeps all rows with the same ``group`` text together.
+
+    Groups are taken in the order of a seeded hash.  A group is ``train`` if those before it
+    hold fewer rows than the training share, else ``test`` if they hold fewer than both shares,
+    else ``validate``.  Only one row for each group is put in order.
+    """
+    rows = df.withColumn("_group", group)
+    n = rows.count()
+    n_train = exact_count(n, train)
+    n_test = exact_count(n - n_train, test_of_rest)
+    groups = rows.groupBy("_group").agg(F.count(F.lit(1)).alias("_size")).withColumn("_h", seeded_hash("_group", seed))
+    groups = groups.withColumn("_hb", F.substring("_h", 1, HASH_BUCKET_DIGITS))
+    before = F.col("cum__size") - F.col("_size")
+    split = F.when(before < n_train, "train").when(before < n_train + n_test, "test").otherwise("validate")
+    ranked = running_totals(groups, [], "_hb", [F.col("_h"), F.col("_group")], ["_size"])
+    return rows.join(ranked.select("_group", split.alias("split")), "_group").drop("_group")

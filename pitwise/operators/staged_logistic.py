@@ -11,7 +11,7 @@ A category level whose training rows all have one class has no finite coefficien
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -26,13 +26,21 @@ UNIT = 1e7
 
 
 class StagedLogistic:
-    """One model a stage, on a common design: a one, an indicator for every level, the numbers."""
+    """One model a stage, on a common design: a one, an indicator for every level, the numbers.
 
-    def __init__(self, encoding: Encoding, stages: int):
+    ``left_out`` may name, for each stage, a predictor that its model does without.
+    """
+
+    def __init__(self, encoding: Encoding, stages: int, left_out: Sequence[str | None] = ()):
         self.encoding, self.stages = encoding, stages
         sizes = [len(encoding.levels[p.name]) for p in encoding.categorical]
         self.offsets = 1 + np.concatenate([[0], np.cumsum(sizes)]).astype(int)
         self.width = int(self.offsets[-1]) + len(encoding.numeric)
+        self.used = np.ones((stages, self.width), bool)
+        spans = [*zip(self.offsets, self.offsets[1:]), *((self.offsets[-1] + k, self.offsets[-1] + k + 1) for k in range(len(encoding.numeric)))]
+        for stage, name in enumerate(left_out):
+            for p, (low, high) in zip([*encoding.categorical, *encoding.numeric], spans):
+                self.used[stage, low:high] = p.name != name
         self.coefficients = np.zeros((stages, self.width))
         #: Class that the rows of a level have at a stage: 1, -1 for class 0, or 0 if both occur.
         self.limits = np.zeros((stages, self.width), np.int8)
@@ -98,6 +106,7 @@ class StagedLogistic:
             pure = np.where((held > 0) & (ones == 0), -1, np.where((held > 0) & (ones == held), 1, 0))[:, levels]
             # a stage with one class has no model
             pure[(first[1][:, 0] == 0) | (first[1][:, 0] == first[0][:, 0])] = 0
+            pure[~self.used[:, levels]] = 0
             if not pure.any():
                 break
             self.limits[:, levels] += pure.astype(np.int8)
@@ -113,6 +122,7 @@ class StagedLogistic:
             # the first level that is left is the baseline
             active[np.arange(self.stages), low + active[:, low:high].argmax(axis=1)] = False
         active[:, self.offsets[-1] :] = held[:, :1] > 0
+        active &= self.used
 
         coefficients = self.coefficients
 
@@ -132,6 +142,30 @@ class StagedLogistic:
                 break
         return np.column_stack([first[0][:, 0], first[1][:, 0]]).astype(int)
 
+    def likelihoods(self, rows: DataFrame, label: str) -> tuple[np.ndarray, np.ndarray]:
+        """Log-likelihood of each stage's model on its training rows, and the rank of its design.
+
+        Rows whose level has one class add nothing, as in the limit.
+        """
+        rows = rows.select("first_stage", "end_stage", F.col(label).cast("double").alias("label"), *self.columns())
+        coefficients, limits, width = self.coefficients, self.limits, self.width
+
+        def likelihood(stage: int, matrix: np.ndarray, label: np.ndarray) -> np.ndarray:
+            odds = np.where(label == 1, 1, -1) * (matrix @ coefficients[stage])
+            return np.array([(np.minimum(odds, 0) - np.log1p(np.exp(-np.abs(odds)))).sum()])
+
+        found = self._sums(rows, likelihood, 1)[:, 0]
+        # the rank counts all training rows
+        self.limits = np.zeros_like(limits)
+        squares = self._sums(rows, lambda stage, matrix, label: (matrix.T @ matrix).ravel(), width * width).reshape(-1, width, width)
+        self.limits = limits
+        ranks = []
+        for total, used in zip(squares, self.used):
+            total = total[np.ix_(used, used)]
+            scale = np.sqrt(np.maximum(np.diag(total), 1e-300))
+            ranks.append(int(np.linalg.matrix_rank(total / np.outer(scale, scale), tol=1e-9, hermitian=True)))
+        return found, np.array(ranks)
+
     def score(self, rows: DataFrame, stage: str, keep: list[str]) -> DataFrame:
         """``keep`` columns and ``score``, the chance of class 1 by the model of each row's ``stage``."""
         design, limits, coefficients = self.design, self.limits, self.coefficients

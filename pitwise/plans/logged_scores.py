@@ -22,6 +22,7 @@ from pitwise.functions.flags import apply_threshold, nan_to_null, share_above_cu
 from pitwise.functions.times import parse_wall_clock
 from pitwise.operators.evaluation import (
     DECILE_CUTOFFS,
+    auc_differences,
     binned_auc,
     compare_models,
     counts_at_cutoffs,
@@ -125,6 +126,20 @@ def model_auc(scores: DataFrame, calls: DataFrame) -> DataFrame:
     return exact_auc(labelled_scores(scores, calls), "score", "label", MODEL, fail_on_one_class=False)
 
 
+def model_auc_differences(scores: DataFrame, calls: DataFrame) -> DataFrame:
+    """Per pair of models: AUC of both on the calls that both scored, and whether they really differ."""
+    model = F.sort_array(F.collect_list(F.struct(*MODEL, "score")))
+    per_call = labelled_scores(scores, calls).groupBy("call_id", "label").agg(model.alias("_m"))
+    # a call has one score a model at most, so that these are few
+    later = lambda a, k: F.transform(F.slice("_m", k + 2, F.size("_m")), lambda b: F.struct(a.alias("a"), b.alias("b")))
+    pairs = per_call.select("label", F.explode(F.flatten(F.transform("_m", later))).alias("_p")).select(
+        F.col("_p.a.model_name").alias("name_a"), F.col("_p.a.model_version").alias("version_a"),
+        F.col("_p.b.model_name").alias("name_b"), F.col("_p.b.model_version").alias("version_b"),
+        "label", F.col("_p.a.score").alias("score_a"), F.col("_p.b.score").alias("score_b"),
+    )
+    return auc_differences(written(pairs, "score-pairs"), "score_a", "score_b", "label", ["name_a", "version_a", "name_b", "version_b"])
+
+
 def model_best_cutoff(scores: DataFrame, calls: DataFrame) -> DataFrame:
     """Per model: the finite cutoff with the largest ``tpr - fpr``; ties go to the highest cutoff."""
     curves = model_roc_curves(scores, calls).where(F.col("cutoff") != float("inf"))

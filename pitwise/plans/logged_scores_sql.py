@@ -213,3 +213,36 @@ FROM logged l JOIN d USING (call_id)
 WHERE l.score IS NOT NULL AND d.call_date IS NOT NULL
 GROUP BY ALL
 """
+
+_PAIR = "name_a, version_a, name_b, version_b"
+
+LOGGED_AUC_DIFFERENCES_SQL = f"""
+WITH {_BASE},
+pairs AS (
+  SELECT a.model_name AS name_a, a.model_version AS version_a, b.model_name AS name_b, b.model_version AS version_b,
+    a.label, a.score AS score_a, b.score AS score_b
+  FROM ls a JOIN ls b ON a.call_id = b.call_id AND (a.model_name, a.model_version) < (b.model_name, b.model_version)
+),
+ranked AS (
+  SELECT *, count(*) FILTER (label = 1) OVER (PARTITION BY {_PAIR}) AS pos, count(*) FILTER (label = 0) OVER (PARTITION BY {_PAIR}) AS neg,
+    count(*) FILTER (label = 0) OVER (PARTITION BY {_PAIR} ORDER BY score_a) - count(*) FILTER (label = 0) OVER (PARTITION BY {_PAIR}, score_a) / 2 AS neg_below_a,
+    count(*) FILTER (label = 0) OVER (PARTITION BY {_PAIR} ORDER BY score_b) - count(*) FILTER (label = 0) OVER (PARTITION BY {_PAIR}, score_b) / 2 AS neg_below_b,
+    count(*) FILTER (label = 1) OVER (PARTITION BY {_PAIR} ORDER BY score_a DESC) - count(*) FILTER (label = 1) OVER (PARTITION BY {_PAIR}, score_a) / 2 AS pos_above_a,
+    count(*) FILTER (label = 1) OVER (PARTITION BY {_PAIR} ORDER BY score_b DESC) - count(*) FILTER (label = 1) OVER (PARTITION BY {_PAIR}, score_b) / 2 AS pos_above_b
+  FROM pairs
+),
+placed AS (
+  SELECT *, CASE WHEN label = 1 THEN neg_below_a / neg ELSE pos_above_a / pos END AS pa,
+    CASE WHEN label = 1 THEN neg_below_b / neg ELSE pos_above_b / pos END AS pb
+  FROM ranked WHERE pos > 0 AND neg > 0
+),
+summed AS (
+  SELECT name_a, version_a, name_b, version_b, any_value(pos) AS positives, any_value(neg) AS negatives,
+    avg(pa) FILTER (label = 1) AS auc_a, avg(pb) FILTER (label = 1) AS auc_b,
+    sqrt(var_samp(pa - pb) FILTER (label = 1) / any_value(pos) + var_samp(pa - pb) FILTER (label = 0) / any_value(neg)) AS standard_error
+  FROM placed GROUP BY ALL
+)
+SELECT name_a, version_a, name_b, version_b, positives, negatives, auc_a, auc_b, auc_a - auc_b AS difference, standard_error,
+  auc_a - auc_b - 1.959964 * standard_error AS low, auc_a - auc_b + 1.959964 * standard_error AS high
+FROM summed
+"""

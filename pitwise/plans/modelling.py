@@ -10,6 +10,8 @@ parity models with the label-derived flag are kept apart.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -107,22 +109,30 @@ def _mark_complete(spark: SparkSession, path: str, name: str) -> None:
     spark.createDataFrame([(name,)], "model string").write.mode("overwrite").json(f"{path}/_COMPLETE")
 
 
-def logistic_model(spark: SparkSession, base: str, reference: bool = False) -> LogisticModel:
-    """The saved logistic model fitted on the training rows; fitted once."""
-    path = artifact_path(spark, "models", f"logistic{_suffix(reference)}", _inputs(base), _logistic_settings())
+def saved_logistic(spark: SparkSession, base: str, name: str, fit: Callable[[], LogisticModel]) -> LogisticModel:
+    """The logistic model ``name`` with its level lists; fitted and saved once."""
+    path = artifact_path(spark, "models", name, _inputs(base), _logistic_settings())
     known = _recall(spark, path)
     if known is not None:
         return known
     if path_exists(spark, f"{path}/_COMPLETE"):
         return _remember(spark, path, LogisticModel.load(spark, path))
-    rows = split_rows(spark, base, reference)
-    enc = encoding_for(spark, base, reference)
-    model = fit_logistic(rows.where(F.col("split") == "train"), enc, LABEL)
+    model = fit()
     model.save(spark, path)
     _mark_complete(spark, path, "logistic")
     return _remember(spark, path, model)
 
 
+def logistic_model(spark: SparkSession, base: str, reference: bool = False) -> LogisticModel:
+    """The saved logistic model fitted on the training rows."""
+
+    def fit() -> LogisticModel:
+        train = split_rows(spark, base, reference).where(F.col("split") == "train")
+        return fit_logistic(train, encoding_for(spark, base, reference), LABEL)
+
+    return saved_logistic(spark, base, f"logistic{_suffix(reference)}", fit)
+
+
 def forest_model(spark: SparkSession, base: str, reference: bool = False) -> ForestModel:
     """The saved 500-tree forest fitted on the training rows; fitted once."""
     path = artifact_path(spark, "models", f"forest{_suffix(reference)}", _inputs(base), _forest_settings())

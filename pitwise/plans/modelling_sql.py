@@ -59,3 +59,16 @@ SELECT predictor, level, count(*) AS rows, count(*) FILTER (WHERE core_topic = 1
   count(*) FILTER (WHERE core_topic = 1) / count(*) AS rate
 FROM lv WHERE split = 'train' GROUP BY predictor, level
 """
+
+WHOLE_RESERVATION_SPLIT_SQL = f"""
+WITH {_ORDERED_MODEL_ROWS},
+g AS (
+  SELECT s.call_id, c.reservation_id, s.n, s.n_train, CAST(round_even(0.75 * (s.n - s.n_train), 0) AS BIGINT) AS n_test,
+    '42:' || coalesce('r' || CAST(c.reservation_id AS VARCHAR), 'c' || CAST(s.call_id AS VARCHAR)) AS grp
+  FROM s JOIN (SELECT call_id, arg_max(struct_pack(r := reservation_id), ingested_at).r AS reservation_id FROM support_calls GROUP BY call_id) c USING (call_id)
+),
+b AS (SELECT grp, sum(count(*)) OVER (ORDER BY md5(grp)) - count(*) AS before FROM g GROUP BY grp)
+SELECT call_id, reservation_id,
+  CASE WHEN before < n_train THEN 'train' WHEN before < n_train + n_test THEN 'test' ELSE 'validate' END AS split
+FROM g JOIN b USING (grp)
+"""

@@ -54,6 +54,11 @@ def logged_auc(spark: SparkSession, base: str) -> DataFrame:
     return ls.model_auc(*_both(spark, base))
 
 
+def logged_auc_differences(spark: SparkSession, base: str) -> DataFrame:
+    """Whether one logged model really ranks calls better than another."""
+    return ls.model_auc_differences(load_model_scores(spark, base), load_support_calls(spark, base))
+
+
 def logged_best_cutoff(spark: SparkSession, base: str) -> DataFrame:
     """Per logged model, the cutoff with the greatest height above the chance line."""
     return ls.model_best_cutoff(*_both(spark, base))

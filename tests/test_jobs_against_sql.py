@@ -37,6 +37,7 @@ CASES = [
     (monitoring_jobs.logged_roc_curve, lsql.LOGGED_ROC_CURVE_SQL),
     (monitoring_jobs.logged_roc_at_cutoffs, lsql.LOGGED_ROC_AT_CUTOFFS_SQL),
     (monitoring_jobs.logged_auc, lsql.LOGGED_AUC_SQL),
+    (monitoring_jobs.logged_auc_differences, lsql.LOGGED_AUC_DIFFERENCES_SQL),
     (monitoring_jobs.logged_best_cutoff, lsql.LOGGED_BEST_CUTOFF_SQL),
     (monitoring_jobs.forest_cutoff_rule, lsql.FOREST_CUTOFF_RULE_SQL),
     (monitoring_jobs.unscored_calls, lsql.UNSCORED_CALLS_SQL),
@@ -57,7 +58,7 @@ def test_job_equals_reference_sql(spark, sf001, duck001, job, sql):
 ODD_CASES = [c for c in CASES if c[0].__name__ in {
     "quarantine_bad_calls", "build_call_features", "hotel_zone_check", "label_corrections",
     "logged_scores_with_labels", "logged_cutoff_counts", "logged_auc", "unscored_calls", "split_model_rows",
-    "logged_score_drift", "hotel_core_topic_rates", "logged_best_cutoff",
+    "logged_score_drift", "hotel_core_topic_rates", "logged_best_cutoff", "logged_auc_differences",
 }]
 
 
