@@ -246,3 +246,14 @@ SELECT name_a, version_a, name_b, version_b, positives, negatives, auc_a, auc_b,
   auc_a - auc_b - 1.959964 * standard_error AS low, auc_a - auc_b + 1.959964 * standard_error AS high
 FROM summed
 """
+
+SCORE_OUTCOMES_SQL = f"""
+WITH {_BASE},
+counted AS (
+  SELECT l.call_id, l.model_name, l.model_version, max(c.ingested_at) AS record_landed_at, arg_max(struct_pack(t := c.core_topic), c.ingested_at).t AS core_topic
+  FROM logged l JOIN support_calls c ON c.call_id = l.call_id AND abs(epoch_us(c.ingested_at) - epoch_us(l.scored_at)) <= 30 * 86400000000
+  GROUP BY ALL
+)
+SELECT l.call_id, l.model_name, l.model_version, l.score, c.core_topic, c.record_landed_at
+FROM logged l LEFT JOIN counted c USING (call_id, model_name, model_version)
+"""

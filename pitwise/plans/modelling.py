@@ -109,9 +109,14 @@ def _mark_complete(spark: SparkSession, path: str, name: str) -> None:
     spark.createDataFrame([(name,)], "model string").write.mode("overwrite").json(f"{path}/_COMPLETE")
 
 
+def logistic_path(spark: SparkSession, base: str, name: str = "logistic") -> str:
+    """Folder of a saved logistic model; it changes with the calls that the model is fitted on."""
+    return artifact_path(spark, "models", name, _inputs(base), _logistic_settings())
+
+
 def saved_logistic(spark: SparkSession, base: str, name: str, fit: Callable[[], LogisticModel]) -> LogisticModel:
     """The logistic model ``name`` with its level lists; fitted and saved once."""
-    path = artifact_path(spark, "models", name, _inputs(base), _logistic_settings())
+    path = logistic_path(spark, base, name)
     known = _recall(spark, path)
     if known is not None:
         return known

@@ -57,3 +57,8 @@ def duck_connection(folder: str):
 @pytest.fixture(scope="session")
 def duck001(sf001):
     return duck_connection(sf001)
+
+
+@pytest.fixture(scope="session")
+def duck0001(sf0001):
+    return duck_connection(sf0001)

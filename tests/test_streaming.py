@@ -133,3 +133,57 @@ def test_keyed_table_compaction_keeps_the_table(spark):
     assert sorted(tuple(r) for r in table.current().collect()) == before == [(1, "a2"), (3, "c"), (4, "d")]
     table.write_batch(spark.createDataFrame(batches[4], schema), 4)
     assert sorted(tuple(r) for r in table.current().collect()) == [(1, "a2"), (2, "b3"), (3, "c2"), (4, "d")]
+
+
+def test_jobs_go_on_with_what_has_landed_since(spark, sf0001, tmp_path):
+    from pitwise.streaming import jobs
+
+    base = str(tmp_path)
+    records, scores = load_support_calls(spark, sf0001), load_model_scores(spark, sf0001)
+    scores.write.parquet(f"{base}/model_scores.parquet")
+    first, second = _landing_slices(records, 2)
+    first.write.parquet(f"{base}/support_calls.parquet")
+    names = ["stream_call_features", "upsert_call_features"]
+    early = {name: getattr(jobs, name)(spark, base).count() for name in names}
+    monitored = jobs.stream_logged_model_monitor(spark, base).collect()
+    second.write.mode("append").parquet(f"{base}/support_calls.parquet")
+    want = cf.build_call_features(records).collect()
+    for name in names:
+        ok, a, b = same_rows(getattr(jobs, name)(spark, base).collect(), want)
+        assert ok and early[name] < len(want), (name, a, b)
+    comparison = jobs.stream_logged_model_monitor(spark, base).collect()
+    assert comparison == ls.model_comparison(scores, records).collect() != monitored
+    # the second run merged the new records only
+    table = IncrementalFeatureTable(spark, jobs.job_folder(spark, "upsert_call_features", base))
+    batches = len(table.commits())
+    assert batches == 8
+    jobs.upsert_call_features(spark, base)
+    assert len(table.commits()) == batches
+
+
+def test_outcomes_of_scores_across_a_restart(spark, sf0001, duck0001):
+    from pitwise.plans.logged_scores_sql import SCORE_OUTCOMES_SQL
+    from pitwise.streaming.outcomes import ScoreOutcomes
+
+    records, scores = load_support_calls(spark, sf0001), load_model_scores(spark, sf0001)
+    landing = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    outcomes = ScoreOutcomes(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+
+    def read():
+        outcomes.run(stream_scores(spark, landing), stream_calls(spark, landing))
+
+    def logged(low: str, high: str):
+        return scores.where(f"scored_at >= '{low}' AND scored_at < '{high}'")
+
+    # scores run half a year ahead of the records, then the other way round
+    _land(logged("2000-01-01", "2024-09-01"), landing, "model_scores", 0)
+    _land(records.where("ingested_at < '2024-03-01'"), landing, "support_calls", 0)
+    read()
+    _land(records.where("ingested_at >= '2024-03-01'"), landing, "support_calls", 1)
+    read()
+    _land(logged("2024-09-01", "2100-01-01"), landing, "model_scores", 1)
+    read()
+    _land(records.limit(50), landing, "support_calls", 2)  # repeated records change nothing
+    read()
+    ok, a, b = same_rows(outcomes.current().collect(), duck0001.sql(SCORE_OUTCOMES_SQL).fetchall())
+    assert ok, (a, b)
