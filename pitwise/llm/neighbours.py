@@ -96,14 +96,17 @@ def nearest_neighbours(
     are fitted on at most ``sample_rows`` of them.  A query looks at ``probe_share``
     of the lists; vectors with little cluster structure need a large share.  Vectors that are null or zero,
     hold null or non-finite components, or differ in length from most take no part.
-    Rows that repeat an id are vectors of their own.
+    Different vectors with one id are queries and candidates of their own; exact repeats
+    of a row share its list.  An empty table gives an empty result.
     """
     spark = vectors.sparkSession
 
     def usable(rows: DataFrame) -> DataFrame:
         fine = F.forall(vector_col, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
         rows = rows.where(fine & F.exists(vector_col, lambda x: x != 0))
-        return rows.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<float>").alias("vector"))
+        vector = F.col(vector_col).cast("array<float>")
+        # the key tells vectors that share an id apart
+        return rows.select(F.col(id_col).cast("long").alias("id"), vector.alias("vector"), F.xxhash64(vector).alias("key"))
 
     rows = usable(vectors)
     shape = rows.groupBy(F.size("vector").alias("width")).agg(F.count("*").alias("count"), F.max(F.expr("aggregate(vector, 0D, (s, x) -> s + x * x)")).alias("longest"))
@@ -131,12 +134,12 @@ def nearest_neighbours(
                 nearest = _nearest(lifted, index.value[0], lists)
                 each = nearest.shape[1]
                 binary = [row.tobytes() for row in values for _ in range(each)]
-                columns = [np.repeat(batch.column(0).to_numpy(), each), nearest.ravel().astype(np.int32)]
-                yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(binary, pa.binary())], ["id", "list", "vector"])
+                columns = [np.repeat(batch.column(0).to_numpy(), each), np.repeat(batch.column(2).to_numpy(), each), nearest.ravel().astype(np.int32)]
+                yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(binary, pa.binary())], ["id", "key", "list", "vector"])
 
         return run
 
-    schema = "id long, list int, vector binary"
+    schema = "id long, key long, list int, vector binary"
     indexed = stored(rows.mapInArrow(assign(1, False), schema), "indexed-vectors")
     asked = stored(usable(queries).where(F.size("vector") == width).mapInArrow(assign(probes, True), schema), "queries")
 
@@ -154,17 +157,17 @@ def nearest_neighbours(
         out = []
         if len(candidates) and len(wanted):
             candidates = candidates.sort_values("id", kind="stable")
-            ids, values, exact = candidates["id"].to_numpy(), _matrix(candidates["vector"]), _matrix(candidates["vector"]).astype("f8")
+            ids, keys, values, exact = candidates["id"].to_numpy(), candidates["key"].to_numpy(), _matrix(candidates["vector"]), _matrix(candidates["vector"]).astype("f8")
             found = scan_list(_matrix(wanted["vector"]), values, index.value[1], longest, k + 1)
-            for query_id, query, rows in zip(wanted["id"], _matrix(wanted["vector"]).astype("f8"), found):
-                rows = rows[ids[rows] != query_id]
+            for query_id, key, query, rows in zip(wanted["id"], wanted["key"], _matrix(wanted["vector"]).astype("f8"), found):
+                rows = rows[(ids[rows] != query_id) | (keys[rows] != key)]
                 scores = (exact[rows] * query).sum(1)
                 best = np.lexsort((ids[rows], -scores))[:k]
-                out.append(pd.DataFrame({"query_id": query_id, "id": ids[rows][best], "score": scores[best]}))
-        return pd.concat(out) if out else pd.DataFrame({"query_id": [], "id": [], "score": []})
+                out.append(pd.DataFrame({"query_id": query_id, "key": key, "id": ids[rows][best], "score": scores[best]}))
+        return pd.concat(out) if out else pd.DataFrame({"query_id": [], "key": [], "id": [], "score": []})
 
     keys = ["list", "a", "b"]
-    pairs = indexed.select(*keys, "id", "vector").groupBy(*keys).cogroup(asked.select(*keys, "id", "vector").groupBy(*keys))
-    found = pairs.applyInPandas(compare, "query_id long, id long, score double")
-    rank = F.expr("row_number() OVER (PARTITION BY query_id ORDER BY score DESC, id)")
+    pairs = indexed.select(*keys, "id", "key", "vector").groupBy(*keys).cogroup(asked.select(*keys, "id", "key", "vector").groupBy(*keys))
+    found = pairs.applyInPandas(compare, "query_id long, key long, id long, score double")
+    rank = F.expr("row_number() OVER (PARTITION BY query_id, key ORDER BY score DESC, id)")
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", F.col("id").alias(id_col), "score")

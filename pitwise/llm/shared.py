@@ -73,12 +73,14 @@ def part_text(part: str) -> str:
 def connected_components(links: DataFrame) -> DataFrame:
     """Node and smallest node that it can reach, for each node of ``links`` (a, b).
 
-    Each pass points every node at its smallest neighbour and redraws the links
-    between those; chains and stars shrink by a large factor a pass, so that a few
-    passes are enough.  Links and labels stay in stored tables, and a node with
-    very many links is an ordinary skewed join, which Spark splits.
+    Each pass points every node at its first neighbour in an order by hash and redraws the
+    links between those.  In that order no chain keeps rising, so that chains and stars shrink by
+    a large factor a pass.  Links and labels stay in stored tables, and a node with very many
+    links is an ordinary skewed join, which Spark splits.
     """
-    links = stored(links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a < b").distinct(), "links")
+    by_hash = lambda name: F.struct(F.xxhash64(name).alias("hash"), F.col(name).alias("node")).alias(name)
+    links = links.where("a != b").select(by_hash("a"), by_hash("b"))
+    links = stored(links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "links")
     labels = links.select(F.col("a").alias("node"), F.col("a").alias("component")).limit(0)
     first = True
     while not links.isEmpty():
@@ -88,8 +90,9 @@ def connected_components(links: DataFrame) -> DataFrame:
             labels, first = pointers.toDF("node", "component"), False
         else:
             moved = labels.join(pointers, labels.component == pointers["from"], "left")
-            labels = moved.select("node", F.coalesce("to", "component").alias("component"))
+            labels = stored(moved.select("node", F.coalesce("to", "component").alias("component")), "labels")
         ends = links.join(pointers.toDF("a", "to_a"), "a").join(pointers.toDF("b", "to_b"), "b")
         ends = ends.select(F.least("to_a", "to_b").alias("a"), F.greatest("to_a", "to_b").alias("b"))
         links = stored(ends.where("a < b").distinct(), "links")
-    return labels
+    smallest = labels.groupBy("component").agg(F.min("node.node").alias("smallest"))
+    return labels.join(smallest, "component").select(F.col("node.node").alias("node"), F.col("smallest").alias("component"))

@@ -123,7 +123,22 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_bits: int
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with only the document of smallest id of each near-duplicate group, all columns unchanged."""
+    """``docs`` with only the document of smallest id of each near-duplicate group, all columns unchanged.
+
+    Null texts count as empty, and texts without words are one group.  Of rows that repeat an
+    id, each stays or goes by its own text.  An empty table stays empty.
+    """
     groups = near_duplicate_groups(docs, shingle_words, max_bits, id_col, text_col)
-    dropped = stored(groups.where(F.col(id_col) != F.col("component_id")).select(id_col).distinct(), "near-duplicates")
-    return docs.join(dropped, id_col, "left_anti")
+    groups = groups.select(F.col(id_col).alias("_id"), "fingerprint", "component_id").distinct()
+    shared = groups.groupBy("_id").agg(F.count("*").alias("texts"), F.bool_or(F.col("_id") != F.col("component_id")).alias("goes"))
+    shared = stored(shared.where("goes"), "near-duplicates")
+    single = docs.join(shared.where("texts = 1"), docs[id_col] == F.col("_id"), "left_anti")
+    several = shared.where("texts > 1").select("_id")
+    if several.isEmpty():
+        return single
+    # ids that stand for different texts: their rows are told apart by fingerprint
+    clear = single.join(several, single[id_col] == F.col("_id"), "left_anti")
+    unclear = stored(single.join(several, single[id_col] == F.col("_id"), "left_semi").withColumn("_row", F.monotonically_increasing_id()), "shared-ids")
+    marked = fingerprints(unclear, shingle_words, "_row", text_col).join(unclear.select("_row", F.col(id_col).alias("_id")), "_row")
+    stays = marked.join(groups, ["_id", "fingerprint"]).where("_id = component_id").select("_row")
+    return clear.unionByName(unclear.join(stays, "_row", "left_semi").drop("_row"))

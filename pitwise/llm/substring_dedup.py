@@ -67,40 +67,42 @@ def compact_paths(words: list[bytes], window: int) -> tuple[np.ndarray, ...]:
 
 
 def _paths(docs: DataFrame, window: int) -> DataFrame:
-    """``id``, ``start``, ``edges``, ``anchor`` and ``path`` of each compacted path of ``docs`` (id, text)."""
+    """``id``, ``key``, ``start``, ``edges``, ``anchor`` and ``path`` of each compacted path of ``docs`` (id, text, key)."""
 
     def run(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches(rows):
             found = [compact_paths(text.split(), window) for text in texts_as_bytes(batch.column(1))]
-            ids = np.repeat(batch.column(0).to_numpy(), [len(starts) for starts, *_ in found])
+            ids, keys = (np.repeat(batch.column(k).to_numpy(), [len(starts) for starts, *_ in found]) for k in (0, 2))
             starts, counts, anchors, paths = (np.concatenate(column) for column in zip(*found))
-            columns = [ids, starts.astype(np.int32), counts.astype(np.int32), anchors, paths]
-            yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["id", "start", "edges", "anchor", "path"])
+            columns = [ids, keys, starts.astype(np.int32), counts.astype(np.int32), anchors, paths]
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["id", "key", "start", "edges", "anchor", "path"])
 
-    return docs.mapInArrow(run, "id long, start int, edges int, anchor long, path long")
+    return docs.mapInArrow(run, "id long, key long, start int, edges int, anchor long, path long")
 
 
 def _open_edges(docs: DataFrame, opened: DataFrame, window: int) -> DataFrame:
-    """``id``, ``start``, ``anchor`` and ``edge`` (its hash) for each edge of the ``opened`` paths."""
+    """``id``, ``key``, ``start``, ``anchor`` and ``edge`` (its hash) for each edge of the ``opened`` paths."""
 
     def run(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches(rows):
             out = []
-            for doc, text, paths in zip(batch.column(0).to_pylist(), texts_as_bytes(batch.column(1)), batch.column(2).to_pylist()):
+            ids, keys, found = (batch.column(k).to_pylist() for k in (0, 1, 3))
+            for doc, key, text, paths in zip(ids, keys, texts_as_bytes(batch.column(2)), found):
                 first, counts, anchors = (np.array([path[name] for path in paths]) for name in ("start", "edges", "anchor"))
                 starts = np.repeat(first - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
                 edges = WordHashes(text.split()).of(starts, starts + window).view(np.int64)
-                out.append((np.full(len(starts), doc), starts.astype(np.int32), np.repeat(anchors, counts), edges))
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(column)) for column in zip(*out)], ["id", "start", "anchor", "edge"])
+                out.append((np.full(len(starts), doc), np.full(len(starts), key), starts.astype(np.int32), np.repeat(anchors, counts), edges))
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(column)) for column in zip(*out)], ["id", "key", "start", "anchor", "edge"])
 
-    by_doc = opened.groupBy("id").agg(F.collect_list(F.struct("start", "edges", "anchor")).alias("paths"))
-    return docs.join(by_doc, "id").select("id", "text", "paths").mapInArrow(run, "id long, start int, anchor long, edge long")
+    by_doc = opened.groupBy("id", "key").agg(F.collect_set(F.struct("start", "edges", "anchor")).alias("paths"))
+    docs = docs.join(by_doc, ["id", "key"]).select("id", "key", "text", "paths")
+    return docs.mapInArrow(run, "id long, key long, start int, anchor long, edge long")
 
 
 def repeated_spans(docs: DataFrame, window: int) -> DataFrame:
-    """``id``, ``start`` and ``edges`` of runs of edges that a document with a smaller id holds too.
+    """``id``, ``key``, ``start`` and ``edges`` of runs of edges that a document with a smaller id holds too.
 
-    ``docs`` has ``id`` and ``text``.
+    ``docs`` has ``id``, ``text`` and ``key``, which tells different texts with one id apart.
     """
     paths = stored(_paths(docs, window), "paths")
     anchors = paths.groupBy("anchor").agg(F.min("id").alias("least"), F.max("id").alias("most"), (F.min("path") != F.max("path")).alias("branches"))
@@ -108,13 +110,13 @@ def repeated_spans(docs: DataFrame, window: int) -> DataFrame:
     shared = stored(paths.join(anchors, "anchor"), "shared-paths")
     firsts = stored(shared.groupBy("anchor", "path").agg(F.min("id").alias("first")), "first-paths")
     shared = stored(shared.join(firsts, ["anchor", "path"]), "placed-paths")
-    whole = shared.where("id > first").select("id", "start", "edges")
+    whole = shared.where("id > first").select("id", "key", "start", "edges")
 
     # where a path occurs first, other paths of its anchor may still share some of its edges
     edges = stored(_open_edges(docs, shared.where("branches AND id = first"), window), "edges")
     firsts = edges.groupBy("anchor", "edge").agg(F.min("id").alias("first"), F.max("id").alias("most"))
     firsts = stored(firsts.where("first < most").drop("most"), "first-edges")
-    single = edges.join(firsts, ["anchor", "edge"]).where("id > first").select("id", "start", F.lit(1).alias("edges"))
+    single = edges.join(firsts, ["anchor", "edge"]).where("id > first").select("id", "key", "start", F.lit(1).alias("edges"))
     return whole.union(single)
 
 
@@ -124,11 +126,13 @@ def drop_repeated_passages(docs: DataFrame, window: int = 50, id_col: str = "doc
     Words are separated by ASCII white space.  A word goes if some run of
     ``window`` words around it also occurs in a document with a smaller id; that is
     judged on the given texts, so that the first document keeps every passage.
-    Texts shorter than the window lose nothing; null texts have no words.  Rows that
-    repeat an id count as one document and don't take words from each other.
+    Texts shorter than the window lose nothing; null texts have no words, and whole texts are
+    read, however long.  Rows that repeat an id don't take words from each other.  Other
+    columns are not read, and an empty table gives an empty result.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    spans = repeated_spans(rows, window).groupBy("id").agg(F.collect_list(F.struct("start", "edges")).alias("spans"))
+    rows = rows.withColumn("key", F.xxhash64("text"))
+    spans = repeated_spans(rows, window).groupBy("id", "key").agg(F.collect_set(F.struct("start", "edges")).alias("spans"))
 
     def run(batches_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches(batches_):
@@ -148,5 +152,5 @@ def drop_repeated_passages(docs: DataFrame, window: int = 50, id_col: str = "doc
             columns = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(removed, pa.int64()), pa.array(texts, pa.string())]
             yield pa.RecordBatch.from_arrays(columns, ["id", "n_words", "n_removed", "text"])
 
-    marked = rows.join(stored(spans, "spans"), "id", "left").select("id", "text", "spans")
+    marked = rows.join(stored(spans, "spans"), ["id", "key"], "left").select("id", "text", "spans")
     return marked.mapInArrow(run, "id long, n_words long, n_removed long, text string").withColumnRenamed("id", id_col)

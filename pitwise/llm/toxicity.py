@@ -104,10 +104,11 @@ class SentenceScorer:
 def fit_toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = 10_000, id_col: str = "doc_id", text_col: str = "text") -> dict[str, float]:
     """Fit word weights on at most ``most_rows`` labelled documents, chosen by a hash of their id.
 
-    ``labels`` has ``id_col`` and ``toxic`` (0 or 1; rows with null are left out).
+    ``labels`` has ``id_col`` and ``toxic`` (0 or 1; rows with null are left out).  A
+    document with both labels counts as toxic.
     Without labels of both kinds there are no weights and every text is clean.
     """
-    chosen = labels.where("toxic IS NOT NULL").select(F.col(id_col).alias("id"), "toxic").dropDuplicates(["id"])
+    chosen = labels.where("toxic IS NOT NULL").groupBy(F.col(id_col).alias("id")).agg(F.max("toxic").alias("toxic"))
     chosen = chosen.orderBy(F.xxhash64("id"), "id").limit(most_rows)
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     # bounded by most_rows, whatever the number of documents
@@ -138,7 +139,11 @@ def score_toxicity(docs: DataFrame, weights: dict[str, float], id_col: str = "do
 
 
 def drop_toxic(docs: DataFrame, weights: dict[str, float], threshold: float = 0.7, text_col: str = "text") -> DataFrame:
-    """``docs`` without rows that score ``threshold`` or more, all columns unchanged."""
+    """``docs`` without rows that score ``threshold`` or more, all columns unchanged.
+
+    Rows are judged one by one by their whole text, so that repeated ids don't matter; null
+    and empty texts stay, and an empty table stays empty.
+    """
     sent = docs.sparkSession.sparkContext.broadcast(weights)
     at = docs.columns.index(text_col)
 

@@ -281,3 +281,25 @@ def test_empty_tables_give_empty_results(spark, tokenizer_file):
     assert judge_urls(spark.createDataFrame([], "page_id long, url string"), [("org", "/", "block")]).collect() == []
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert nearest_neighbours(vectors, vectors).collect() == []
+
+
+def test_different_texts_with_one_id_are_told_apart(spark):
+    """Each operator treats rows by their own text or vector when two share an id."""
+    passage, other = " ".join(f"word{k}" for k in range(200)), " ".join(f"term{k}" for k in range(300))
+    docs = spark.createDataFrame([(1, passage), (2, passage), (2, "short text here"), (2, other)], "doc_id long, text string")
+    assert sorted((r.n_words, r.n_removed) for r in drop_repeated_passages(docs).collect()) == [(3, 0), (200, 0), (200, 200), (300, 0)]
+    assert sorted(r.text for r in drop_near_duplicates(docs).collect()) == sorted([passage, "short text here", other])
+
+    vectors = spark.createDataFrame([(20, [1.0, 0.0]), (20, [0.0, 1.0]), (3, [0.9, 0.5])], "vec_id long, embedding array<float>")
+    found = nearest_neighbours(vectors, vectors.where("vec_id = 20"), k=2, probe_share=1.0).collect()
+    assert sorted((r.rank, r.vec_id, round(r.score, 6)) for r in found) == [(1, 3, 0.5), (1, 3, 0.9), (2, 20, 0.0), (2, 20, 0.0)]
+
+
+def test_long_chains_need_few_passes(spark, monkeypatch):
+    from pitwise.llm import shared
+
+    steps, store = [], shared.stored
+    monkeypatch.setattr(shared, "stored", lambda df, step: (steps.append(step), store(df, step))[1])
+    chain = spark.range(1000).selectExpr("id AS a", "id + 1 AS b")
+    assert {(row.node, row.component) for row in connected_components(chain).collect()} == {(k, 0) for k in range(1001)}
+    assert steps.count("pointers") < 20
