@@ -4,13 +4,15 @@ The first pass notes each hash in a Bloom filter whose cells remember whether
 they were hit once or more often.  A hash all of whose cells were hit more often
 is possibly repeated, and one with a cell that was hit once is certainly not.  In
 the second pass only rows with possibly repeated hashes are shuffled and grouped;
-the rest pass straight through.  The filter has a fixed size: on very large
-inputs it lets more unrepeated rows into the shuffle, and results stay exact.
+the rest pass straight through.  The filter grows with the number of rows, so that
+few unrepeated rows are shuffled at any size.  Beyond what an executor should hold,
+hashes are dealt to several filters, each of which tests its own rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -20,8 +22,10 @@ from pyspark.sql import functions as F
 
 from pitwise.llm.shared import stored
 
-#: Cells of the filter; one bit each is sent to the executors (16 MB).
-FILTER_CELLS = 1 << 27
+#: Cells for each row, at least: about one unrepeated row in 70 then looks repeated.
+ROW_CELLS = 16
+#: Most cells of one filter; one bit each is sent to the executors (128 MB).
+FILTER_CELLS = 1 << 30
 _BLOCK = 1 << 16
 
 
@@ -30,7 +34,7 @@ def _cells(hashes: np.ndarray, cells: int) -> np.ndarray:
     return np.stack([hashes & np.uint64(cells - 1), (hashes >> np.uint64(32)) & np.uint64(cells - 1)])
 
 
-def possibly_repeated(keys: DataFrame, column: str, cells: int = FILTER_CELLS):
+def possibly_repeated(keys: DataFrame, column: str, cells: int):
     """A function that tells, for a column of hashes (long), whether ``keys`` may hold a hash twice.
 
     It is never false for a repeated hash.  ``cells`` is a power of two, at most 2**32.
@@ -70,6 +74,27 @@ def possibly_repeated(keys: DataFrame, column: str, cells: int = FILTER_CELLS):
     return test
 
 
+def with_repeated(rows: DataFrame, keys: DataFrame, most_cells: int = FILTER_CELLS) -> DataFrame:
+    """``rows`` with ``repeated``: whether their ``hash`` may occur twice in ``keys``, which holds all hashes.
+
+    With more than one filter, rows are first written by filter, so that each is read once.
+    """
+    wanted = max(_BLOCK, ROW_CELLS * keys.count())
+    filters = -(-wanted // most_cells)
+    cells = min(most_cells, 1 << (wanted - 1).bit_length())
+    if filters == 1:
+        return rows.withColumn("repeated", possibly_repeated(keys, "hash", cells)("hash"))
+    # the cells of a hash don't depend on this number
+    part = F.pmod(F.xxhash64("hash"), F.lit(filters)).cast("int")
+    keys = stored(keys.withColumn("filter", part), "hashes-by-filter", "filter")
+    rows = stored(rows.withColumn("filter", part), "rows-by-filter", "filter")
+    tested = [
+        rows.where(F.col("filter") == k).withColumn("repeated", possibly_repeated(keys.where(F.col("filter") == k), "hash", cells)("hash"))
+        for k in range(filters)
+    ]
+    return reduce(DataFrame.union, tested).drop("filter")
+
+
 def text_digest(text: Column) -> Column:
     """SHA-256 (32 bytes) of the text without ASCII white space; null counts as empty."""
     text = F.coalesce(text, F.lit(""))
@@ -78,7 +103,7 @@ def text_digest(text: Column) -> Column:
     return F.unhex(F.sha2(text, 256))
 
 
-def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", cells: int = FILTER_CELLS) -> DataFrame:
+def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", most_cells: int = FILTER_CELLS) -> DataFrame:
     """For each row: ``id_col``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
 
     Texts are equal when they match after all ASCII white space is deleted.  Of
@@ -90,8 +115,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(F.col(id_col).alias("id"), text_digest(F.col(text_col)).alias("digest"), F.length(text).alias("chars"))
     rows = stored(rows.withColumn("hash", F.xxhash64("digest")), "text-digests")
-    repeated = possibly_repeated(rows, "hash", cells)
-    tested = rows.withColumn("repeated", repeated("hash"))
+    tested = stored(with_repeated(rows, rows.select("hash"), most_cells).drop("hash"), "tested-digests")
     best = F.max_by("id", F.struct("chars", -F.col("id")))
     groups = tested.where("repeated").groupBy("digest").agg(best.alias("keep_id"), F.count("*").alias("group_size"))
     groups = stored(groups, "text-groups")
@@ -103,7 +127,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     )
 
 
-def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", cells: int = FILTER_CELLS) -> DataFrame:
+def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", most_cells: int = FILTER_CELLS) -> DataFrame:
     """``docs`` with one row for each distinct text, chosen as in ``exact_duplicates``, all columns unchanged.
 
     Of rows that repeat both text and id, one stays.
@@ -112,8 +136,8 @@ def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     hashes = stored(docs.select(F.xxhash64(digest).alias("hash")), "text-hashes")
     row = F.struct(*[F.col(f"`{name}`").alias(f"c{k}") for k, name in enumerate(docs.columns)])
     order = F.struct(F.length(F.coalesce(F.col(text_col), F.lit(""))), -F.col(id_col))
-    rows = docs.select(row.alias("row"), digest.alias("digest"), order.alias("order"))
-    rows = rows.withColumn("repeated", possibly_repeated(hashes, "hash", cells)(F.xxhash64("digest")))
+    rows = docs.select(row.alias("row"), digest.alias("digest"), order.alias("order")).withColumn("hash", F.xxhash64("digest"))
+    rows = with_repeated(rows, hashes, most_cells)
     # each task sends one row at most for each repeated text
     best = rows.where("repeated").groupBy("digest").agg(F.max_by("row", "order").alias("row")).select("row")
     both = rows.where("not repeated").select("row").union(best)

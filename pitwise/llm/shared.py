@@ -19,15 +19,15 @@ SPACE = r"\x20\x09-\x0D"
 _LONG_SPACE = re.compile(r" (?:\s|\Z)")
 
 
-def stored(df: DataFrame, step: str) -> DataFrame:
-    """Write ``df`` to the shared working folder and read it back.
+def stored(df: DataFrame, step: str, *folders: str) -> DataFrame:
+    """Write ``df`` to the shared working folder, by the columns ``folders`` if there are any, and read it back.
 
     Later uses then read the stored rows instead of computing them again, and a
     lost executor costs no more than the tasks that it was running.
     """
     spark = df.sparkSession
     path = run_folder(spark, f"corpus/{step}")
-    df.write.parquet(path)
+    df.write.partitionBy(*folders).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -5,6 +5,10 @@ the allowed distance differ by at most one bit in some segment.  Each fingerprin
 is indexed under every variant of its segments with one bit blanked out; those
 two then share a variant, so an equality join finds them, and the full distance
 is checked in the join itself.
+
+Dense clusters have far more close pairs than it takes to connect them.  So fingerprints
+that differ in a few neighbouring bits only are connected first, through the least of
+each such group, and the join then looks for pairs between different components alone.
 """
 
 from __future__ import annotations
@@ -71,9 +75,30 @@ def _mask(low: int, width: int) -> int:
     return value - (1 << 64) if value >> 63 else value
 
 
+def neighbouring_changes(distinct: DataFrame, max_bits: int) -> DataFrame:
+    """Links (a, b) between fingerprints that differ only within one run of ``max_bits`` bits, through the least of each group.
+
+    There are at most as many links as fingerprints times runs, however dense a cluster is.
+    """
+    runs = [(low, min(max_bits, 64 - low)) for low in range(0, 64, max(max_bits, 1))] if max_bits else []
+    rests = [F.struct(F.lit(low).alias("run"), F.col("fingerprint").bitwiseAND(F.lit(~_mask(low, width))).alias("rest")) for low, width in runs]
+    if not rests:
+        return distinct.select(F.col("fingerprint").alias("a"), F.col("fingerprint").alias("b")).limit(0)
+    members = distinct.select(F.inline(F.array(*rests)), "fingerprint")
+    heads = members.groupBy("run", "rest").agg(F.min("fingerprint").alias("a"), F.max("fingerprint").alias("last")).where("a < last")
+    links = members.join(heads.drop("last"), ["run", "rest"]).where("a < fingerprint")
+    return links.select("a", F.col("fingerprint").alias("b"))
+
+
 def close_fingerprints(distinct: DataFrame, max_bits: int) -> DataFrame:
-    """Pairs (a, b), a < b, of the column ``fingerprint`` that differ in ``max_bits`` bits or fewer, each once."""
+    """Pairs (a, b), a < b, of the column ``fingerprint`` that differ in ``max_bits`` bits or fewer, each once.
+
+    If there is a column ``component``, only pairs of different components are returned.  Of
+    all fingerprints with one variant, those of the largest component aren't compared with each other.
+    """
     segments = _segments(max_bits)
+    if "component" not in distinct.columns:
+        distinct = distinct.select("fingerprint", F.col("fingerprint").alias("component"), F.lit(1).alias("members"))
 
     def by_segment(of_segment) -> Column:
         """The value for the segment that holds the blanked bit."""
@@ -82,12 +107,17 @@ def close_fingerprints(distinct: DataFrame, max_bits: int) -> DataFrame:
             column = F.when(F.col("blank") >= low, F.lit(of_segment(k))).otherwise(column)
         return column
 
-    variants = distinct.select("fingerprint", F.explode(F.sequence(F.lit(0), F.lit(63))).alias("blank"))
+    variants = distinct.select("*", F.explode(F.sequence(F.lit(0), F.lit(63))).alias("blank"))
     inside = by_segment(lambda k: _mask(*segments[k]))
     blanked = F.expr("~shiftleft(1L, blank)")
-    variants = variants.select("blank", F.col("fingerprint").bitwiseAND(inside).bitwiseAND(blanked).alias("rest"), "fingerprint")
-
-    a, b = variants.alias("a"), variants.alias("b")
+    variants = variants.withColumn("rest", F.col("fingerprint").bitwiseAND(inside).bitwiseAND(blanked))
+    # larger components come later, equal ones in an order by hash
+    size = F.least(F.col("members"), F.lit(1 << 22)).cast("long")
+    order = F.shiftleft(size, 40) + F.xxhash64("component").bitwiseAND(F.lit((1 << 40) - 1))
+    largest = variants.groupBy("blank", "rest").agg(F.max_by("component", order).alias("largest"))
+    variants = variants.select("blank", "rest", "fingerprint", "component")
+
+    a, b = variants.join(largest, ["blank", "rest"]).where("component != largest").alias("a"), variants.alias("b")
     differing = F.col("a.fingerprint").bitwiseXOR(F.col("b.fingerprint"))
     # a pair may share many variants: it counts at the bit that differs in the first such
     # segment, or at that segment's first bit if none differs there
@@ -97,9 +127,24 @@ def close_fingerprints(distinct: DataFrame, max_bits: int) -> DataFrame:
         only = here == F.expr("shiftleft(1L, a.blank)")
         first = F.when(here == 0, F.col("a.blank") == low).when(F.bit_count(here) == 1, only).otherwise(first)
     same = (F.col("a.blank") == F.col("b.blank")) & (F.col("a.rest") == F.col("b.rest"))
-    near = (F.col("a.fingerprint") < F.col("b.fingerprint")) & (F.bit_count(differing) <= max_bits)
-    pairs = a.join(b, same & near & first)
-    return pairs.select(F.col("a.fingerprint").alias("a"), F.col("b.fingerprint").alias("b"))
+    apart = (F.col("a.component") != F.col("b.component")) & (
+        (F.col("b.component") == F.col("a.largest")) | (F.col("a.fingerprint") < F.col("b.fingerprint"))
+    )
+    pairs = a.join(b, same & apart & (F.bit_count(differing) <= max_bits) & first)
+    ends = F.col("a.fingerprint"), F.col("b.fingerprint")
+    return pairs.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
+
+
+def fingerprint_links(distinct: DataFrame, max_bits: int) -> DataFrame:
+    """Links (a, b) that connect the same fingerprints as all close pairs do, without all pairs of a dense cluster."""
+    links = stored(neighbouring_changes(distinct, max_bits), "neighbouring-changes")
+    near = stored(connected_components(links), "dense-clusters")
+    sizes = near.groupBy("component").agg(F.count("*").alias("members"))
+    near = near.join(sizes, "component").withColumnRenamed("node", "fingerprint")
+    labelled = distinct.join(near, "fingerprint", "left").select(
+        "fingerprint", F.coalesce("component", "fingerprint").alias("component"), F.coalesce("members", F.lit(1)).alias("members")
+    )
+    return links.union(close_fingerprints(stored(labelled, "labelled-fingerprints"), max_bits))
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -113,7 +158,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_bits: int
     """
     rows = stored(fingerprints(docs, shingle_words, id_col, text_col), "fingerprints")
     distinct = stored(rows.groupBy("fingerprint").agg(F.min(id_col).alias("first_id")), "distinct-fingerprints")
-    linked = connected_components(close_fingerprints(distinct, max_bits)).withColumnRenamed("node", "fingerprint")
+    linked = connected_components(fingerprint_links(distinct.select("fingerprint"), max_bits)).withColumnRenamed("node", "fingerprint")
     linked = stored(linked.join(distinct, "fingerprint"), "linked-fingerprints")
     smallest = linked.groupBy("component").agg(F.min("first_id").alias("linked_id"))
     linked = linked.join(smallest, "component").select("fingerprint", "linked_id")

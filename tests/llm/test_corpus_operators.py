@@ -9,13 +9,13 @@ import re
 import numpy as np
 import pytest
 
-from pitwise.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
+from pitwise.llm.exact_dedup import drop_exact_duplicates, exact_duplicates, with_repeated
 from pitwise.llm.line_dedup import drop_repeated_lines, repeated_lines
 from pitwise.llm.mixing import mix_plan, mix_sources
 from pitwise.llm.neighbours import nearest_neighbours
 from pitwise.llm.packing import pack_documents, plan_sequences
 from pitwise.llm.shared import connected_components
-from pitwise.llm.simhash_dedup import close_fingerprints, drop_near_duplicates, near_duplicate_groups
+from pitwise.llm.simhash_dedup import close_fingerprints, drop_near_duplicates, fingerprint_links, fingerprints, near_duplicate_groups
 from pitwise.llm.substring_dedup import drop_repeated_passages
 from pitwise.llm.token_counts import count_tokens
 from pitwise.llm.toxicity import SentenceScorer, drop_toxic, fit_toxicity, score_toxicity
@@ -61,7 +61,24 @@ def test_exact_duplicates(spark, texts):
 
 def test_a_full_filter_changes_no_result(spark, texts):
     docs = table(spark, texts)
-    assert sorted(exact_duplicates(docs, cells=1 << 16).collect()) == sorted(exact_duplicates(docs).collect())
+    assert sorted(exact_duplicates(docs, most_cells=1 << 16).collect()) == sorted(exact_duplicates(docs).collect())
+
+
+@pytest.mark.parametrize("most_cells", [1 << 16, 1 << 30])
+def test_few_unrepeated_rows_look_repeated(spark, most_cells):
+    rows = spark.range(20_000).selectExpr("id", "xxhash64(id % 19000) hash")
+    found = {r.id: r.repeated for r in with_repeated(rows, rows.select("hash"), most_cells).collect()}
+    assert len(found) == 20_000
+    assert all(found[k] and found[k + 19_000] for k in range(1000))
+    assert sum(found[k] for k in range(1000, 19_000)) < 0.03 * 18_000
+
+
+def test_several_filters_give_the_same_texts(spark, monkeypatch):
+    monkeypatch.setattr("pitwise.llm.exact_dedup.ROW_CELLS", 1 << 12)
+    docs = spark.range(60).selectExpr("id doc_id", "concat('text ', id % 40) text", "'x' hash", "'y' filter")
+    assert sorted(exact_duplicates(docs, most_cells=1 << 16).collect()) == sorted(exact_duplicates(docs).collect())
+    left = drop_exact_duplicates(docs, most_cells=1 << 16)
+    assert left.columns == docs.columns and sorted(r.doc_id for r in left.collect()) == list(range(40))
 
 
 @pytest.mark.parametrize("most", [0, 3, 4])
@@ -78,6 +95,48 @@ def test_close_fingerprints_finds_every_pair_once(spark, most):
     assert sorted(map(tuple, found)) == sorted(want)
 
 
+def components_by_brute_force(values, linked):
+    """The smallest value that each can reach."""
+    least, left = {}, set(values)
+    for start in sorted(values):
+        reached = [start] if start in left else []
+        left.discard(start)
+        for value in reached:
+            least[value] = start
+            near = {other for other in left if linked(value, other)}
+            left -= near
+            reached += near
+    return least
+
+
+@pytest.mark.parametrize("most", [0, 1, 3, 4])
+def test_links_connect_dense_clusters_without_all_pairs(spark, most):
+    rng = random.Random(most)
+    signed = lambda value: value - (1 << 64) if value >> 63 else value
+    base, spread = rng.getrandbits(64), rng.sample(range(64), 9)
+    dense = [signed(base ^ sum(1 << bit for k, bit in enumerate(spread) if x >> k & 1)) for x in range(512)]
+    values = set(dense + [signed(rng.getrandbits(64)) for _ in range(50)] + [signed(base ^ 0b1111 << k) for k in range(0, 60, 7)])
+    links = fingerprint_links(spark.createDataFrame([(v,) for v in values], "fingerprint long"), most).collect()
+    close = lambda a, b: ((a ^ b) & (2**64 - 1)).bit_count() <= most
+    assert all(close(a, b) for a, b in links) and len(links) < 16 * len(values)
+    pairs = {frozenset(link) for link in links}
+    found = components_by_brute_force(values, lambda a, b: frozenset((a, b)) in pairs)
+    assert found == components_by_brute_force(values, close)
+
+
+def test_fingerprints_equal_their_definition(spark, texts):
+    import xxhash
+
+    found = {r.doc_id: r.fingerprint for r in fingerprints(table(spark, texts)).collect()}
+    for k, text in enumerate(texts):
+        lower = re.sub("[A-Z]", lambda letter: letter[0].lower(), text or "")
+        words = re.findall(r"[^\x20\x09-\x0D]+", lower)
+        runs = [" ".join(words[j : j + 4]) for j in range(max(1, len(words) - 3))] if words else []
+        hashes = [xxhash.xxh64_intdigest(run.encode(), 42) for run in runs]
+        want = sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
+        assert found[k] & (2**64 - 1) == want
+
+
 def test_near_duplicates_keep_one_of_each_group(spark, texts):
     docs = table(spark, texts)
     groups = {r.doc_id: r.component_id for r in near_duplicate_groups(docs).collect()}
