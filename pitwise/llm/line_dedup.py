@@ -23,24 +23,22 @@ COMMON = 4096
 
 
 def words_of(line: Column) -> Column:
-    """The line's normal form: its words of letters and digits in lower case; the first and last may be empty."""
-    return F.split(F.lower(line), r"[^\p{L}\p{N}]+")
+    """The line's normal form: its words of letters and digits in lower case."""
+    return F.array_remove(F.split(F.lower(line), r"[^\p{L}\p{N}]+"), "")
 
 
-def word_letters(line: Column) -> Column:
-    """The normal form with one character for each word, so that an edit distance counts words."""
-    words = F.filter(words_of(line), lambda word: word != "")
+def word_letters(words: Column) -> Column:
+    """One character for each word of a normal form, so that an edit distance counts words."""
     # characters 0x1000 to 0xCFFF, chosen by hash
     code = lambda word: F.hex(F.pmod(F.xxhash64(word), F.lit(0xC000)) + 0x1000)
     return F.decode(F.unhex(F.array_join(F.transform(words, code), "")), "UTF-16BE")
 
 
 def worded_lines(docs: DataFrame) -> DataFrame:
-    """``id``, ``line_no`` (from 0), ``line`` (hash of its normal form) and ``letters`` of each line that has words."""
-    lines = docs.select("id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    words = F.filter(words_of(F.col("line")), lambda word: word != "")
-    lines = lines.select("id", "line_no", F.xxhash64(words).alias("line"), word_letters(F.col("line")).alias("letters"))
-    return lines.where("letters != ''")
+    """``id``, ``key``, ``line_no`` (from 0), ``line`` (hash of its normal form) and ``letters`` of each line that has words."""
+    lines = docs.select("id", "key", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    lines = lines.select("id", "key", "line_no", words_of(F.col("line")).alias("words")).where("size(words) > 0")
+    return lines.select("id", "key", "line_no", F.xxhash64("words").alias("line"), word_letters(F.col("words")).alias("letters"))
 
 
 def common_letters(lines: DataFrame) -> tuple[str, str]:
@@ -96,7 +94,8 @@ def similar_lines(lines: DataFrame, similarity: float) -> DataFrame:
     """Links (a, b) that connect all of the different ``lines`` (line, letters) that matches connect.
 
     Lines with a common key are first compared with the least of them.  That connects
-    large groups of near copies, and only lines that are still apart are compared in pairs.
+    large groups of near copies, and only lines that are still apart are compared in pairs:
+    those outside the largest group of a key with all others of that key.
     """
     alike = Window.partitionBy("key")
     keys = rarest_keys(lines, similarity).withColumn("head", F.min("line").over(alike)).withColumn("last", F.max("line").over(alike))
@@ -111,29 +110,26 @@ def similar_lines(lines: DataFrame, similarity: float) -> DataFrame:
     pairs = keys.where("line != head").select("head", "line", "size").distinct().join(sizes, "head").where(near("size", "head_size"))
     links = stored(matching(pairs.select(F.col("head").alias("a"), F.col("line").alias("b")), lines, similarity), "head-links")
 
-    groups = connected_components(links).withColumnRenamed("node", "line")
-    rest = keys.where("line != head").join(groups, "line", "left").select("key", "line", "size", F.coalesce("component", "line").alias("component"))
+    groups = stored(connected_components(links).withColumnRenamed("node", "line"), "line-groups")
+    groups = groups.join(groups.groupBy("component").agg(F.count("*").alias("members")), "component")
+    rest = keys.where("line != head").join(groups, "line", "left").select(
+        "key", "line", "size", F.coalesce("component", "line").alias("component"), F.coalesce("members", F.lit(1)).alias("members")
+    )
     rest = rest.withColumn("least", F.min("component").over(alike)).withColumn("most", F.max("component").over(alike))
-    rest = stored(rest.where("least < most").drop("least", "most"), "lines-apart")
-    a, b = rest.toDF("key", "a", "size_a", "component_a"), rest.toDF("key", "b", "size_b", "component_b")
-    pairs = a.join(b, "key").where("a < b AND component_a != component_b").where(near("size_a", "size_b"))
+    rest = rest.withColumn("largest", F.max(F.struct("members", "component")).over(alike)["component"])
+    rest = stored(rest.where("least < most").drop("least", "most", "members"), "lines-apart")
+    a = rest.where("component != largest").toDF("key", "a", "size_a", "component_a", "largest")
+    b = rest.drop("largest").toDF("key", "b", "size_b", "component_b")
+    once = "component_a != component_b AND (component_b = largest OR a < b)"
+    pairs = a.join(b, "key").where(once).where(near("size_a", "size_b")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     pairs = stored(pairs.select("a", "b").distinct(), "line-pairs")
     return links.union(matching(pairs, lines, similarity))
 
 
-def repeated_lines(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id_col``, ``n_lines`` and ``removed_lines`` (numbers from 0, in order) of every row.
-
-    Lines match when their normal forms are equal, or when one normal form becomes
-    the other by changing, adding or leaving out at most one minus ``similarity`` of
-    the longer one's words.  Of all lines connected by matches
-    the first stays, in the document of smallest id.  Lines without letters or
-    digits always stay; null texts have no lines.  Rows that repeat an id share
-    their removed lines, and an empty table gives an empty result.
-    """
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+def removed_lines(rows: DataFrame, similarity: float) -> DataFrame:
+    """``id``, ``key`` and ``removed_lines`` of those ``rows`` (id, key, text) that lose lines."""
     places = stored(worded_lines(rows), "lines")
-    place = F.struct("id", "line_no")
+    place = F.struct("id", "key", "line_no")
     distinct = places.groupBy("line").agg(F.min(place).alias("first"), F.count("*").alias("copies"), F.first("letters").alias("letters"))
     distinct = stored(distinct, "distinct-lines")
     linked = connected_components(similar_lines(distinct.select("line", "letters"), similarity))
@@ -142,21 +138,41 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_
     firsts = groups.groupBy("component").agg(F.min("first").alias("kept"), F.sum("copies").alias("copies")).where("copies > 1")
     repeated = stored(groups.join(firsts.drop("copies"), "component").select("line", "kept"), "repeated-lines")
     removed = places.drop("letters").join(repeated, "line").where(place != F.col("kept"))
-    removed = stored(removed.groupBy("id").agg(F.sort_array(F.collect_set("line_no")).alias("removed_lines")), "removed-lines")
-    counted = rows.select("id", F.coalesce(F.size(F.split("text", "\n")), F.lit(0)).alias("n_lines"))
-    counted = counted.withColumn("n_lines", F.greatest("n_lines", F.lit(0)))
-    return counted.join(removed, "id", "left").select(
+    return stored(removed.groupBy("id", "key").agg(F.sort_array(F.collect_set("line_no")).alias("removed_lines")), "removed-lines")
+
+
+def repeated_lines(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``id_col``, ``n_lines`` and ``removed_lines`` (numbers from 0, in order) of every row.
+
+    Lines match when their normal forms are equal, or when one normal form becomes
+    the other by changing, adding or leaving out at most one minus ``similarity`` of
+    the longer one's words.  Of all lines connected by matches
+    the first stays, in the document of smallest id.  Lines without letters or
+    digits always stay; null texts have no lines.  Different texts with one id are documents
+    of their own, and rows equal in both count as one.  Whole lines are compared, however
+    long; the time grows with the square of a line's length.  An empty table gives an empty
+    result, and other columns are not read.
+    """
+    rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("key"), F.col(text_col).alias("text"))
+    removed = removed_lines(rows, similarity)
+    n_lines = F.when(F.col("text").isNull(), 0).otherwise(F.size(F.split("text", "\n")))
+    counted = rows.select("id", "key", n_lines.alias("n_lines"))
+    return counted.join(removed, ["id", "key"], "left").select(
         F.col("id").alias(id_col), "n_lines", F.coalesce("removed_lines", F.array().cast("array<int>")).alias("removed_lines")
     )
 
 
 def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with the lines of ``repeated_lines`` taken out of the text, other columns unchanged."""
-    removed = repeated_lines(docs, similarity, id_col, text_col).where("size(removed_lines) > 0")
-    removed = removed.dropDuplicates([id_col]).select(F.col(id_col).alias("of_id"), "removed_lines")
+    """``docs`` with the lines of ``repeated_lines`` taken out of the text, other columns unchanged.
+
+    Null texts stay null, and a text may become empty.  An empty table stays empty.
+    """
+    rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("key"), F.col(text_col).alias("text"))
+    removed = removed_lines(rows, similarity).toDF("of_id", "of_key", "removed_lines")
     names = [f"c{k}" for k in range(len(docs.columns))]
     text, doc_id = names[docs.columns.index(text_col)], names[docs.columns.index(id_col)]
-    rows = docs.toDF(*names).join(stored(removed, "removed"), F.col(doc_id) == F.col("of_id"), "left")
+    rows = docs.toDF(*names)
+    rows = rows.join(removed, (F.col(doc_id) == F.col("of_id")) & (F.xxhash64(text) == F.col("of_key")), "left")
     kept = F.filter(F.split(text, "\n"), lambda line, k: ~F.array_contains("removed_lines", k))
     text_left = F.when(F.col("of_id").isNull(), F.col(text)).otherwise(F.array_join(kept, "\n"))
     return rows.withColumn(text, text_left).select(*names).toDF(*docs.columns)

@@ -261,6 +261,14 @@ def test_repeated_and_nearly_repeated_lines_stay_once(spark):
     assert left[1] == f"--\nnew {prose(9, 9)}" and left[2] is None and left[4] == ""
 
 
+def test_lines_of_different_texts_with_one_id(spark):
+    shared, own = prose(31, 12), [prose(seed, 12) for seed in (32, 33, 34)]
+    rows = [(1, f"{own[0]}\n{shared}"), (2, f"{shared}\n{own[1]}"), (2, f"{own[2]}\n!"), (2, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted((r.doc_id, r.n_lines, r.removed_lines) for r in repeated_lines(docs).collect()) == [(1, 2, []), (2, 0, []), (2, 2, []), (2, 2, [0])]
+    assert {r.text for r in drop_repeated_lines(docs).collect()} == {rows[0][1], own[1], rows[2][1], None}
+
+
 def word_edits(a, b):
     """Words to change, add or leave out to turn ``a`` into ``b``."""
     row = list(range(len(b) + 1))
