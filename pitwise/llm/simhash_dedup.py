@@ -27,6 +27,9 @@ from pitwise.llm.shared import connected_components, stored, texts_as_bytes, wor
 #: The bits of each byte value, lowest first.
 _BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.int64)
 
+#: Members from which the pairs inside a component are left out of the search; of smaller ones they are few.
+DENSE = 100
+
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
     """The 64-bit SimHash of one text as a signed integer; 0 if it has no words.
@@ -94,7 +97,7 @@ def close_fingerprints(distinct: DataFrame, max_bits: int) -> DataFrame:
     """Pairs (a, b), a < b, of the column ``fingerprint`` that differ in ``max_bits`` bits or fewer, each once.
 
     If there is a column ``component``, only pairs of different components are returned.  Of
-    all fingerprints with one variant, those of the largest component aren't compared with each other.
+    all fingerprints with one variant, those of the largest dense component aren't compared with each other.
     """
     segments = _segments(max_bits)
     if "component" not in distinct.columns:
@@ -114,10 +117,11 @@ def close_fingerprints(distinct: DataFrame, max_bits: int) -> DataFrame:
     # larger components come later, equal ones in an order by hash
     size = F.least(F.col("members"), F.lit(1 << 22)).cast("long")
     order = F.shiftleft(size, 40) + F.xxhash64("component").bitwiseAND(F.lit((1 << 40) - 1))
-    largest = variants.groupBy("blank", "rest").agg(F.max_by("component", order).alias("largest"))
+    largest = variants.where(F.col("members") >= DENSE).groupBy("blank", "rest").agg(F.max_by("component", order).alias("largest"))
     variants = variants.select("blank", "rest", "fingerprint", "component")
 
-    a, b = variants.join(largest, ["blank", "rest"]).where("component != largest").alias("a"), variants.alias("b")
+    outside = variants.join(largest, ["blank", "rest"], "left").where("largest IS NULL OR component != largest")
+    a, b = outside.alias("a"), variants.alias("b")
     differing = F.col("a.fingerprint").bitwiseXOR(F.col("b.fingerprint"))
     # a pair may share many variants: it counts at the bit that differs in the first such
     # segment, or at that segment's first bit if none differs there
@@ -128,7 +132,7 @@ def close_fingerprints(distinct: DataFrame, max_bits: int) -> DataFrame:
         first = F.when(here == 0, F.col("a.blank") == low).when(F.bit_count(here) == 1, only).otherwise(first)
     same = (F.col("a.blank") == F.col("b.blank")) & (F.col("a.rest") == F.col("b.rest"))
     apart = (F.col("a.component") != F.col("b.component")) & (
-        (F.col("b.component") == F.col("a.largest")) | (F.col("a.fingerprint") < F.col("b.fingerprint"))
+        F.col("b.component").eqNullSafe(F.col("a.largest")) | (F.col("a.fingerprint") < F.col("b.fingerprint"))
     )
     pairs = a.join(b, same & apart & (F.bit_count(differing) <= max_bits) & first)
     ends = F.col("a.fingerprint"), F.col("b.fingerprint")

@@ -109,8 +109,9 @@ def components_by_brute_force(values, linked):
     return least
 
 
-@pytest.mark.parametrize("most", [0, 1, 3, 4])
-def test_links_connect_dense_clusters_without_all_pairs(spark, most):
+@pytest.mark.parametrize("most, dense_from", [(0, 100), (1, 100), (3, 2), (4, 100)])
+def test_links_connect_dense_clusters_without_all_pairs(spark, monkeypatch, most, dense_from):
+    monkeypatch.setattr("pitwise.llm.simhash_dedup.DENSE", dense_from)
     rng = random.Random(most)
     signed = lambda value: value - (1 << 64) if value >> 63 else value
     base, spread = rng.getrandbits(64), rng.sample(range(64), 9)
