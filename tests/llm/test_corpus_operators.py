@@ -15,7 +15,7 @@ from pitwise.llm.mixing import mix_plan, mix_sources
 from pitwise.llm.neighbours import nearest_neighbours
 from pitwise.llm.packing import pack_documents, plan_sequences
 from pitwise.llm.shared import connected_components
-from pitwise.llm.simhash_dedup import close_fingerprints, drop_near_duplicates, fingerprint_links, fingerprints, near_duplicate_groups
+from pitwise.llm.simhash_dedup import close_fingerprints, drop_near_duplicates, fingerprint_links, fingerprints, near_duplicate_groups, neighbouring_changes
 from pitwise.llm.substring_dedup import drop_repeated_passages
 from pitwise.llm.token_counts import count_tokens
 from pitwise.llm.toxicity import SentenceScorer, drop_toxic, fit_toxicity, score_toxicity
@@ -125,6 +125,14 @@ def test_links_connect_dense_clusters_without_all_pairs(spark, monkeypatch, most
     assert found == components_by_brute_force(values, close)
 
 
+def test_no_table_of_fingerprints_passes_through_the_driver(spark, tmp_path):
+    spark.range(100).selectExpr("id AS fingerprint", "0L AS component", "100 AS members").write.parquet(f"{tmp_path}/few")
+    few = spark.read.parquet(f"{tmp_path}/few")
+    for pairs in (close_fingerprints(few, 4), neighbouring_changes(few, 4), connected_components(few.selectExpr("fingerprint AS a", "fingerprint + 1 AS b"))):
+        plan = pairs._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan, plan
+
+
 def test_fingerprints_equal_their_definition(spark, texts):
     import xxhash
 
