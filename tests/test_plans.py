@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pitwise.operators.sampling import split_dataset
 from pitwise.plans import call_features as cf
 from pitwise.sources import load_support_calls
@@ -28,3 +30,15 @@ def test_split_windows_are_partitioned_by_bucket(spark):
     # the only unpartitioned window runs over the bucket totals, never over rows
     row_windows = [w for w in windows if "_hb" in w and "partitionBy" not in w.replace("windowspecdefinition(_hb", "partitionBy")]
     assert not row_windows, windows
+
+
+def test_a_split_puts_only_rows_near_its_cuts_in_order(spark):
+    rows = split_dataset(spark.range(20_000).withColumnRenamed("id", "k"), "k")
+    expected = sorted(range(20_000), key=lambda k: (hashlib.md5(f"42:{k}".encode()).hexdigest(), k))
+    assert {r.k for r in rows.where("split = 'train'").collect()} == set(expected[:12_000])
+    assert {r.k for r in rows.where("split = 'test'").collect()} == set(expected[12_000:18_000])
+    plan = _plan(rows)
+    whole, ranked = plan.split("Window [row_number", 1)
+    assert "Exchange hashpartitioning(_hb" in ranked
+    # the other rows are joined where they are
+    assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in whole
