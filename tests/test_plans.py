@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 
+from pitwise.operators.encoding import Predictor, level_table
 from pitwise.operators.sampling import split_dataset
 from pitwise.plans import call_features as cf
 from pitwise.sources import load_support_calls
@@ -42,3 +43,12 @@ def test_a_split_puts_only_rows_near_its_cuts_in_order(spark):
     assert "Exchange hashpartitioning(_hb" in ranked
     # the other rows are joined where they are
     assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in whole
+
+
+def test_levels_are_found_without_sorting_rows(spark):
+    rows = spark.createDataFrame([(10, "b", "Mon"), (9, "a", "Sun"), (-1, None, "Mon"), (9, "B", None)], "n int, t string, d string")
+    levels = level_table(rows, [Predictor("n", "int"), Predictor("t", "text"), Predictor("d", "weekday")])
+    plan = _plan(levels)
+    assert "HashAggregate" in plan and "SortAggregate" not in plan, plan
+    found = {name: [r.level for r in sorted(levels.collect(), key=lambda r: r.position) if r.predictor == name] for name in "ntd"}
+    assert found == {"n": ["-1", "9", "10"], "t": ["B", "a", "b"], "d": ["Sun", "Mon"]}
