@@ -1,61 +1,82 @@
 """Pairs logged scores with the labels that land around the same time, as both stream in.
 
-A label counts for a score if its record landed within 30 days of it.  Both streams carry
-watermarks, so that Spark's join forgets a score or a record once that time has passed in
-both; its state holds two months of calls, however long the streams run.
+A label counts for a score if its record landed within 30 days of it.  Both tables are read as
+one stream.  Each batch is joined with the open rows of earlier ones: scores that a later record may
+still count for, and records that may count for a later score.  Once the other table has gone 30 days
+further, a row is forgotten.  Open rows hold two months of calls, however long the streams run, unless
+one stream runs ahead of the other.
 
-Scores are written as they come, and each record that counts for one is written beside
-them.  Every batch has a folder of its own, which a repeated batch writes again, and a read takes the
-latest record of each score.
+Open rows are stored tables, so that a first batch of many years needs no more memory than any join.
+Every batch has folders of its own, which a repeated batch writes again, and a read takes the latest
+record of each score.  Old folders are not deleted.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwise.functions.flags import nan_to_null
 from pitwise.session import path_exists
 
 KEY = ["call_id", "model_name", "model_version"]
-#: Time between a score and a record that counts for it, in either direction.
-SPAN = "INTERVAL '720' HOUR"
-#: How much later than newer rows a row of the same stream may be read.
-DELAY = "1 hour"
+#: Hours between a score and a record that counts for it, in either direction.
+SPAN = 720
+#: How many hours later than newer rows of the same table a row may be read and still find all of its partners.
+DELAY = 1
 _ROWS = "call_id long, model_name string, model_version string, score double, core_topic int, record_landed_at timestamp"
 
 
+def _latest(rows: DataFrame) -> DataFrame:
+    """One row for each score with its latest record."""
+    topic = F.max_by("core_topic", "record_landed_at").alias("core_topic")
+    return rows.groupBy(*KEY).agg(F.max("score").alias("score"), topic, F.max("record_landed_at").alias("record_landed_at"))
+
+
 class ScoreOutcomes:
-    """Scores and their outcomes under ``path``, with the progress and state of both queries."""
+    """Scores and their outcomes under ``path``, with the progress and open rows of the stream."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path.rstrip("/")
 
-    def _run(self, rows: DataFrame, part: str) -> None:
-        def write(batch: DataFrame, batch_id: int) -> None:
-            batch.write.mode("overwrite").parquet(f"{self.path}/{part}/batch={batch_id:012d}")
+    def _folder(self, part: str, batch_id: int) -> str:
+        return f"{self.path}/{part}/batch={batch_id:012d}"
 
-        writer = rows.writeStream.option("checkpointLocation", f"{self.path}/checkpoints/{part}").foreachBatch(write)
+    def run(self, scores: DataFrame, calls: DataFrame) -> None:
+        """Read what has landed in both tables since the last run."""
+        scores = scores.select(F.lit(True).alias("is_score"), *KEY, nan_to_null("score").alias("score"), F.col("scored_at").alias("at"))
+        records = calls.select(F.lit(False).alias("is_score"), "call_id", "core_topic", F.col("ingested_at").alias("at"))
+        rows = scores.unionByName(records, allowMissingColumns=True)
+        writer = rows.writeStream.option("checkpointLocation", f"{self.path}/checkpoints/landed").foreachBatch(self._pair)
         writer.trigger(availableNow=True).start().awaitTermination()
 
-    def run(self, scores: DataFrame, calls: DataFrame) -> None:
-        """Read what has landed in both streams since the last run."""
-        scores = scores.select(*KEY, nan_to_null("score").alias("score"), "scored_at")
-        none = {"core_topic": F.lit(None).cast("int"), "record_landed_at": F.lit(None).cast("timestamp")}
-        self._run(scores.drop("scored_at").withColumns(none), "scores")
+    def _pair(self, batch: DataFrame, batch_id: int) -> None:
+        """Write the outcomes that a batch adds, and the rows that stay open after it."""
+        rows, before = batch.withColumn("new", F.lit(True)), self._folder("open", batch_id - 1)
+        if path_exists(self.spark, before):
+            known = batch.sparkSession.read.schema(batch.schema).parquet(before)
+            rows = rows.union(known.withColumn("new", F.lit(False)))
         # copies are dropped first: they would match each other's partners again and again
-        scored = scores.withWatermark("scored_at", DELAY).dropDuplicates([*KEY, "scored_at"])
-        records = calls.select(F.col("call_id").alias("of_call"), "core_topic", F.col("ingested_at").alias("record_landed_at"))
-        records = records.withWatermark("record_landed_at", DELAY).dropDuplicates(["of_call", "record_landed_at"])
-        near = F.expr(f"call_id = of_call AND record_landed_at BETWEEN scored_at - {SPAN} AND scored_at + {SPAN}")
-        self._run(scored.join(records, near).select(*KEY, "score", "core_topic", "record_landed_at"), "outcomes")
+        scores = rows.where("is_score").dropDuplicates([*KEY, "at"])
+        records = rows.where("NOT is_score").dropDuplicates(["call_id", "at"])
+
+        partners = records.select(F.col("call_id").alias("of_call"), "core_topic", F.col("at").alias("record_landed_at"), F.col("new").alias("new_record"))
+        near = F.expr(f"call_id = of_call AND record_landed_at BETWEEN at - INTERVAL '{SPAN}' HOUR AND at + INTERVAL '{SPAN}' HOUR")
+        pairs = scores.drop("core_topic").join(partners, near, "left").where("new OR new_record")
+        _latest(pairs).write.mode("overwrite").parquet(self._folder("outcomes", batch_id))
+
+        newest = rows.agg(*[F.unix_micros(F.max(F.when(F.col("is_score") == kind, F.col("at")))) for kind in (True, False)]).first()
+
+        def still_open(own: int | None, other: int | None) -> Column:
+            # the newest row stays, since it tells how far its table has come
+            at = F.unix_micros("at")
+            return (at == own) | (at >= other - (SPAN + DELAY) * 3_600_000_000) if other is not None else F.lit(True)
+
+        left = scores.where(still_open(*newest)).union(records.where(still_open(*reversed(newest))))
+        left.drop("new").write.mode("overwrite").parquet(self._folder("open", batch_id))
 
     def current(self) -> DataFrame:
         """One row for each score with its latest record that counts, nulls if none does yet."""
-        rows = self.spark.createDataFrame([], _ROWS)
-        for part in ("scores", "outcomes"):
-            if path_exists(self.spark, f"{self.path}/{part}"):
-                rows = rows.union(self.spark.read.schema(_ROWS).parquet(f"{self.path}/{part}").select(*rows.columns))
-        latest = F.max(F.struct("record_landed_at", "core_topic")).alias("_r")
-        found = rows.groupBy(*KEY).agg(F.max("score").alias("score"), latest)
-        return found.select(*KEY, "score", "_r.core_topic", "_r.record_landed_at")
+        if not path_exists(self.spark, f"{self.path}/outcomes"):
+            return self.spark.createDataFrame([], _ROWS)
+        return _latest(self.spark.read.schema(_ROWS).parquet(f"{self.path}/outcomes"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -187,3 +188,20 @@ def test_outcomes_of_scores_across_a_restart(spark, sf0001, duck0001):
     read()
     ok, a, b = same_rows(outcomes.current().collect(), duck0001.sql(SCORE_OUTCOMES_SQL).fetchall())
     assert ok, (a, b)
+
+
+def test_outcomes_forget_old_rows_and_keep_none_in_memory(spark):
+    from pitwise.streaming.outcomes import ScoreOutcomes
+
+    # made-up calls, one a day, each scored a day before its record landed
+    days = spark.range(200).selectExpr("id AS call_id", "timestamp'2024-01-01' + make_dt_interval(CAST(id AS INT)) AS scored_at")
+    scores = days.selectExpr("call_id", "'m' AS model_name", "'1' AS model_version", "0.5D AS score", "scored_at")
+    landing, path = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    _land(scores, landing, "model_scores", 0)
+    _land(days.selectExpr("call_id", "1 AS core_topic", "scored_at + INTERVAL '1' DAY AS ingested_at"), landing, "support_calls", 0)
+    outcomes = ScoreOutcomes(spark, path)
+    outcomes.run(stream_scores(spark, landing), stream_calls(spark, landing))
+    assert outcomes.current().where("core_topic = 1").count() == 200
+    assert not list(Path(path).glob("checkpoints/*/state"))
+    still_open = spark.read.parquet(f"{path}/open")
+    assert 60 <= still_open.count() <= 64 and still_open.agg({"call_id": "min"}).first()[0] >= 168
