@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import hashlib
 
 from pitwise.operators.encoding import Predictor, level_table
@@ -52,3 +54,9 @@ def test_levels_are_found_without_sorting_rows(spark):
     assert "HashAggregate" in plan and "SortAggregate" not in plan, plan
     found = {name: [r.level for r in sorted(levels.collect(), key=lambda r: r.position) if r.predictor == name] for name in "ntd"}
     assert found == {"n": ["-1", "9", "10"], "t": ["B", "a", "b"], "d": ["Sun", "Mon"]}
+
+
+def test_time_texts_are_not_shuffled_for_the_features(spark, sf0001, capsys):
+    cf.build_call_features(load_support_calls(spark, sf0001)).explain("formatted")
+    shuffled = [part for part in capsys.readouterr().out.split("\n\n") if re.search(r"\) Exchange\n", part)]
+    assert shuffled and all("checkin#" not in part and "reservation_created#" not in part for part in shuffled)
