@@ -21,12 +21,13 @@ def versioned_features(calls: DataFrame) -> DataFrame:
 
     ``landed`` is when the version landed and ``replaced`` when the next one of its call did.
     """
-    known = drop_outcomes(calls).select(*cf.FEATURE_INPUTS).dropDuplicates([cf.KEY, cf.VERSION])
-    known = known.withColumn("replaced", F.expr(f"lead({cf.VERSION}) OVER (PARTITION BY {cf.KEY} ORDER BY {cf.VERSION})"))
-    rows = cf.with_call_instants(known)
-    rows = cf.with_point_in_time(rows.where(F.size("bad_columns") == 0))
     month = F.to_date(F.date_trunc("month", parse_wall_clock(cf.AS_OF)))
-    rows = rows.select(*cf.FEATURE_COLUMNS, "call_start", F.col(cf.VERSION).alias("landed"), "replaced", month.alias("month"))
+    # features are formed before the shuffle, since they are much smaller than the time texts
+    rows = cf.with_point_in_time(cf.with_call_instants(drop_outcomes(calls).select(*cf.FEATURE_INPUTS)))
+    good = (F.size("bad_columns") == 0).alias("_good")
+    rows = rows.select(*cf.FEATURE_COLUMNS, "call_start", F.col(cf.VERSION).alias("landed"), month.alias("month"), good)
+    rows = rows.dropDuplicates([cf.KEY, "landed"])
+    rows = rows.withColumn("replaced", F.expr(f"lead(landed) OVER (PARTITION BY {cf.KEY} ORDER BY landed)")).where("_good").drop("_good")
     return model_rows(rows, PREDICTORS)
 
 

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 
-import hashlib
+import pytest
 
 from pitwise.operators.encoding import Predictor, level_table
 from pitwise.operators.sampling import split_dataset
 from pitwise.plans import call_features as cf
+from pitwise.plans.retraining import versioned_features
 from pitwise.sources import load_support_calls
 
 
@@ -56,7 +58,8 @@ def test_levels_are_found_without_sorting_rows(spark):
     assert found == {"n": ["-1", "9", "10"], "t": ["B", "a", "b"], "d": ["Sun", "Mon"]}
 
 
-def test_time_texts_are_not_shuffled_for_the_features(spark, sf0001, capsys):
-    cf.build_call_features(load_support_calls(spark, sf0001)).explain("formatted")
+@pytest.mark.parametrize("build", [cf.build_call_features, versioned_features])
+def test_time_texts_are_not_shuffled_for_the_features(spark, sf0001, capsys, build):
+    build(load_support_calls(spark, sf0001)).explain("formatted")
     shuffled = [part for part in capsys.readouterr().out.split("\n\n") if re.search(r"\) Exchange\n", part)]
-    assert shuffled and all("checkin#" not in part and "reservation_created#" not in part for part in shuffled)
+    assert shuffled and not any(re.search(r"\b(checkin|reservation_created)#", part) for part in shuffled)
