@@ -17,15 +17,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwise.operators.ordering import running_totals
+from pitwise.session import written
 
 _DAY = 86_400
 #: Ranges of 1, 2, 4, ... seconds; the largest reach beyond the year 2100.
 _LEVELS = 33
 _NEVER = 2 ** (_LEVELS - 1)
+#: Groups are counted together in so many parts, by hash.
+_PARTS = 65_536
+#: Groups in a part with more versions and questions than this are cut into days.
+MOST_ROWS = 100_000
 
 
 def version_ranges(records: DataFrame, key: str, version: str) -> DataFrame:
@@ -36,16 +41,20 @@ def version_ranges(records: DataFrame, key: str, version: str) -> DataFrame:
     """
     second = lambda moment: F.ceil(F.unix_micros(moment) / F.lit(1_000_000)).cast("long")
     following = F.expr(f"lead({version}) OVER (PARTITION BY {key} ORDER BY {version})")
-    ranges = records.dropDuplicates([key, version]).withColumn("_next", following)
+    # rows of a key are brought together once, for both steps
+    ranges = records.repartition(F.col(key)).dropDuplicates([key, version]).withColumn("_next", following)
     ranges = ranges.withColumns({"since": second(F.col(version)), "until": second(F.col("_next"))}).drop("_next")
     return ranges.where("until IS NULL OR until > since")
 
 
-def totals_known(versions: DataFrame, asked: DataFrame, group: Sequence[str], counts: Sequence[str], at: str, latest: str | None = None) -> DataFrame:
+def totals_known(
+    versions: DataFrame, asked: DataFrame, group: Sequence[str], counts: Sequence[str], at: str, latest: str | None = None, most_rows: int = MOST_ROWS
+) -> DataFrame:
     """``asked`` with the sums of ``counts`` over the versions of its group that hold at second ``at``.
 
     With ``latest``, also its greatest value over all versions that began by then, whether
-    they still hold or not.  Nulls in ``group`` match nothing.
+    they still hold or not.  Nulls in ``group`` match nothing.  Groups that may have more than ``most_rows``
+    versions and questions are shared by tasks; all others are put in order as they are, which moves each row once.
     """
     group, largest = list(group), [latest] if latest else []
     nothing = [F.lit(0).cast("long").alias(c) for c in counts]
@@ -55,11 +64,16 @@ def totals_known(versions: DataFrame, asked: DataFrame, group: Sequence[str], co
     )
     question = asked.select(*group, F.col(at).alias("_at"), *nothing, *[F.lit(None).cast("long").alias(c) for c in largest], F.struct(*asked.columns).alias("_asked"))
     events = begun.union(ended.toDF(*begun.columns)).withColumn("_asked", F.lit(None).cast(question.schema["_asked"].dataType))
-    events = events.union(question).withColumn("_day", F.floor(F.col("_at") / _DAY))
+    events = events.union(question).dropna(subset=group).withColumn("_part", F.pmod(F.xxhash64(*group), F.lit(_PARTS)))
+    crowded = F.broadcast(written(events.groupBy("_part").count().where(F.col("count") > most_rows).select("_part"), "crowded-groups"))
     # a version that begins or ends at the very second of a question counts
     order = [F.col("_at"), F.col("_asked").isNotNull()]
-    known = running_totals(events, group, "_day", order, counts, prefix="known_", maxima=largest)
-    found = known.where("_asked IS NOT NULL").select("_asked.*", *[f"known_{c}" for c in (*counts, *largest)])
+    upto = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    totals = [F.sum(c).over(upto).alias(f"known_{c}") for c in counts] + [F.max(c).over(upto).alias(f"known_{c}") for c in largest]
+    small = events.join(crowded, "_part", "left_anti").select("_asked", *totals)
+    busy = events.join(crowded, "_part", "left_semi").withColumn("_day", F.floor(F.col("_at") / _DAY))
+    busy = running_totals(busy, group, "_day", order, counts, prefix="known_", maxima=largest).select(*small.columns)
+    found = small.union(busy).where("_asked IS NOT NULL").select("_asked.*", *small.columns[1:])
     unmatched = asked.where(" OR ".join(f"{c} IS NULL" for c in group))
     none = [F.lit(0).cast("long").alias(f"known_{c}") for c in counts] + [F.lit(None).cast("long").alias(f"known_{c}") for c in largest]
     return found.union(unmatched.select(*asked.columns, *none))

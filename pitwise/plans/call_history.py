@@ -7,10 +7,9 @@ that had landed by then, even if that has been corrected since.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pitwise.functions.times import localize, parse_wall_clock, to_epoch_seconds
 from pitwise.operators.asof import latest_known, totals_known, version_ranges
 from pitwise.plans import call_features as cf
 from pitwise.plans.artifacts import stored_table
@@ -24,25 +23,28 @@ def call_versions(calls: DataFrame) -> DataFrame:
     """Every version of each call's record: its start, what it counts for and when it held.
 
     ``taken_back`` marks those that another one with a different start or reservation replaced.
+    ``asks`` marks the current record of each call with features.  There, ``own`` is what the call's
+    record said when the call started, if one had landed by then.
     """
-    start = to_epoch_seconds(localize(parse_wall_clock(cf.AS_OF), cf.CALL_ZONE))
-    versions = version_ranges(calls.select(cf.KEY, cf.VERSION, "reservation_id", "hotel_id", "core_topic", cf.AS_OF), cf.KEY, cf.VERSION)
-    versions = versions.withColumn("version_start", start)
+    versions = version_ranges(cf.dated_records(calls, "reservation_id", "hotel_id"), cf.KEY, cf.VERSION)
     following = F.expr(f"lead(struct(version_start, reservation_id)) OVER (PARTITION BY {cf.KEY} ORDER BY since)")
     label = F.col("core_topic")
-    return versions.select(
+    versions = versions.select(
         cf.KEY, "reservation_id", "hotel_id", "version_start", "since", "until",
         (F.col("until").isNotNull() & ~following.eqNullSafe(F.struct("version_start", "reservation_id"))).alias("taken_back"),
         F.lit(1).alias("calls"), label.isNotNull().cast("int").alias("labelled"), F.coalesce((label == 1).cast("int"), F.lit(0)).alias("core_topics"),
+        (F.col("until").isNull() & F.col("good")).alias("asks"),
     )
+    of_call = Window.partitionBy(cf.KEY)
+    versions = versions.withColumn("_start", F.max(F.when(F.col("asks"), F.col("version_start"))).over(of_call))
+    known = F.expr("since <= _start AND (until IS NULL OR until > _start)")
+    own = F.max(F.when(known, F.struct("reservation_id", "hotel_id", *COUNTS))).over(of_call)
+    return versions.withColumn("own", F.when(F.col("asks"), own)).drop("_start")
 
 
-def asking_calls(calls: DataFrame, versions: DataFrame) -> DataFrame:
+def asking_calls(versions: DataFrame) -> DataFrame:
     """Calls with features: reservation, hotel, ``start`` in seconds, and ``own``, their own record if it had landed by then."""
-    asked = cf.good_calls(calls, "reservation_id", "hotel_id").select(cf.KEY, "reservation_id", "hotel_id", to_epoch_seconds("call_start").alias("start"))
-    own = versions.select(cf.KEY, "since", "until", F.struct("reservation_id", "hotel_id", *COUNTS).alias("own"))
-    known = asked.select(cf.KEY, "start").join(own, cf.KEY).where("since <= start AND (until IS NULL OR until > start)")
-    return asked.join(known.select(cf.KEY, "own"), cf.KEY, "left")
+    return versions.where("asks").select(cf.KEY, "reservation_id", "hotel_id", F.col("version_start").alias("start"), "own")
 
 
 def without_own(known: DataFrame, group: str | None = None) -> DataFrame:
@@ -55,7 +57,7 @@ def without_own(known: DataFrame, group: str | None = None) -> DataFrame:
 
 def reservation_history(asked: DataFrame, versions: DataFrame) -> DataFrame:
     """Per call: earlier calls of its reservation, their core topics, and seconds since the last one."""
-    known = without_own(totals_known(versions, asked, ["reservation_id"], COUNTS, "start", "version_start"), "reservation_id")
+    known = without_own(totals_known(versions, asked.drop("hotel_id"), ["reservation_id"], COUNTS, "start", "version_start"), "reservation_id")
     # a running maximum is right unless a start was taken back, landed before its time or is the call's own
     unsteady = versions.where("taken_back OR version_start > since").select("reservation_id")
     unsteady = unsteady.union(asked.where("own IS NOT NULL").select("reservation_id")).where("reservation_id IS NOT NULL")
@@ -72,7 +74,10 @@ def reservation_history(asked: DataFrame, versions: DataFrame) -> DataFrame:
 
 def hotel_history(asked: DataFrame, versions: DataFrame) -> DataFrame:
     """Per call: earlier calls of its hotel and their core-topic rate; that of all hotels if none is labelled."""
-    known = written(without_own(totals_known(versions, asked, ["hotel_id"], COUNTS, "start"), "hotel_id"), "hotel-history")
+    known = without_own(totals_known(versions, asked.drop("reservation_id"), ["hotel_id"], COUNTS, "start"), "hotel_id")
+    # what asks about all hotels is only kept where it is needed
+    needed = [F.when(F.col("known_labelled") == 0, F.col(name)).alias(name) for name in ("start", "own")]
+    known = written(known.select(cf.KEY, *[f"known_{c}" for c in COUNTS], *needed), "hotel-history")
     # over all hotels, what happens in one second is summed up first
     begun = versions.groupBy("since").agg(*[F.sum(c).alias(c) for c in COUNTS])
     ended = versions.where("until IS NOT NULL").groupBy("until").agg(*[(-F.sum(c)).alias(c) for c in COUNTS])
@@ -90,10 +95,10 @@ def hotel_history(asked: DataFrame, versions: DataFrame) -> DataFrame:
 
 
 def _history_inputs(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
-    """The stored questions and record versions that both histories start from."""
-    calls, inputs = load_support_calls(spark, base), [f"{base.rstrip('/')}/support_calls.parquet"]
-    versions = stored_table(spark, "call_versions", inputs, lambda: call_versions(calls))
-    return stored_table(spark, "asking_calls", inputs, lambda: asking_calls(calls, versions)), versions
+    """The questions and the stored record versions that both histories start from."""
+    inputs = [f"{base.rstrip('/')}/support_calls.parquet"]
+    versions = stored_table(spark, "call_versions", inputs, lambda: call_versions(load_support_calls(spark, base)))
+    return asking_calls(versions), versions.drop("asks", "own")
 
 
 def prior_call_features(spark: SparkSession, base: str) -> DataFrame:

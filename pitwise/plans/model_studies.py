@@ -51,7 +51,9 @@ def train_on_whole_reservations(spark: SparkSession, base: str) -> DataFrame:
 
 def train_with_history(spark: SparkSession, base: str) -> DataFrame:
     """The logistic model with and without what earlier calls of the reservation and the hotel tell."""
-    past = prior_call_features(spark, base).join(hotel_history_features(spark, base), KEY).where("hotel_core_topic_rate IS NOT NULL")
+    reservations = prior_call_features(spark, base).select(KEY, "prior_calls", "prior_core_topics")
+    hotels = hotel_history_features(spark, base).select(KEY, "hotel_core_topic_rate").where("hotel_core_topic_rate IS NOT NULL")
+    past = reservations.join(hotels, KEY)
     rows = stored_table(spark, "split_rows_with_history", _calls(base), lambda: split_rows(spark, base).join(past, KEY), params=f"seed={SEED}")
     train, test = rows.where("split = 'train'"), rows.where("split = 'test'")
     scored = None

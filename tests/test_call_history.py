@@ -9,9 +9,10 @@ import random
 import pytest
 
 from pitwise.functions.times import from_epoch_seconds, to_epoch_seconds
+from pitwise.operators.asof import totals_known
 from pitwise.plans import call_history
 from pitwise.plans import call_history_sql as hsql
-from pitwise.sources import SUPPORT_CALLS_SCHEMA
+from pitwise.sources import SUPPORT_CALLS_SCHEMA, load_support_calls
 from tests.conftest import duck_connection
 from tests.helpers import same_rows
 
@@ -65,6 +66,15 @@ def test_corrected_records_count_as_known_then(spark, busy, job, sql):
     assert len(got) > 400 and ok, (only_spark, only_sql)
 
 
+def test_busy_groups_are_counted_like_small_ones(spark, busy):
+    versions = call_history.call_versions(load_support_calls(spark, busy)).localCheckpoint()
+    asked = call_history.asking_calls(versions).select("call_id", "reservation_id", "start")
+    # no group is shared by tasks, only the busiest are, or all are
+    known = [totals_known(versions, asked, ["reservation_id"], ["core_topics"], "start", "version_start", most) for most in (10**6, 500, 0)]
+    whole, mixed, shared = [sorted(df.collect(), key=lambda r: r.call_id) for df in known]
+    assert len(whole) > 400 and whole == mixed == shared
+
+
 def test_seconds_and_instants_are_inverse(spark):
     rows = spark.createDataFrame([(0,), (1_700_000_000,), (-5,), (None,)], "s long")
     assert all(row.s == row.again for row in rows.select("s", to_epoch_seconds(from_epoch_seconds("s")).alias("again")).collect())

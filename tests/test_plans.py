@@ -10,6 +10,7 @@ import pytest
 from pitwise.operators.encoding import Predictor, level_table
 from pitwise.operators.sampling import split_dataset
 from pitwise.plans import call_features as cf
+from pitwise.plans.call_history import call_versions
 from pitwise.plans.retraining import versioned_features
 from pitwise.sources import load_support_calls
 
@@ -63,3 +64,8 @@ def test_time_texts_are_not_shuffled_for_the_features(spark, sf0001, capsys, bui
     build(load_support_calls(spark, sf0001)).explain("formatted")
     shuffled = [part for part in capsys.readouterr().out.split("\n\n") if re.search(r"\) Exchange\n", part)]
     assert shuffled and not any(re.search(r"\b(checkin|reservation_created)#", part) for part in shuffled)
+
+
+def test_versions_and_questions_of_the_histories_take_one_shuffle(spark, sf0001):
+    plan = _plan(call_versions(load_support_calls(spark, sf0001)))
+    assert plan.count("Exchange ") == 1, plan
