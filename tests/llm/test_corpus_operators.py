@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from pitwise.llm.exact_dedup import drop_exact_duplicates, exact_duplicates, with_repeated
-from pitwise.llm.line_dedup import drop_repeated_lines, repeated_lines
+from pitwise.llm.line_dedup import drop_repeated_lines, rarest_keys, repeated_lines, worded_lines
 from pitwise.llm.mixing import mix_plan, mix_sources
 from pitwise.llm.neighbours import nearest_neighbours
 from pitwise.llm.packing import pack_documents, plan_sequences
@@ -312,6 +312,15 @@ def test_reworded_lines_of_all_lengths_are_found(spark, similarity):
     assert got == {k: [] if group[k] == k else [0] for k in range(len(lines))}
 
 
+def test_lines_with_a_frequent_pair_of_words_are_told_apart_by_rarer_pairs(spark):
+    # 40 pairs of words stand in 150 lines each; every other pair has one word that is nearly unique
+    texts = [" ".join(f"the w{4 * k + j}" for j in range(4)) + f" a{k % 40} b{k % 40}" for k in range(6000)]
+    lines = worded_lines(spark.createDataFrame([(k, 0, text) for k, text in enumerate(texts)], "id long, key long, text string"))
+    groups = rarest_keys(lines.select("line", "letters"), 0.8).groupBy("key").count()
+    pairs = groups.selectExpr("sum(count * (count - 1) div 2) AS pairs").first().pairs
+    assert pairs < 40 * 150 * 149 // 2 // 4
+
+
 def test_near_copies_are_found_beside_a_reordering_of_their_words(spark):
     words = prose(13, 20).split()
     lines = [words[::-1], words, [words[1], words[0], *words[2:]]]
